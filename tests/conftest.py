@@ -49,8 +49,16 @@ def duck(sql: str, base_dir: str):
 
 
 def _norm(v, digits):
+    import datetime
     if v is None:
         return None
+    if isinstance(v, datetime.datetime) and v.tzinfo is not None:
+        v = v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
+    if hasattr(v, "to_pydatetime"):
+        v = v.to_pydatetime()
+        if v.tzinfo is not None:
+            v = v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
+        return v
     if isinstance(v, float):
         if math.isnan(v):
             return None
