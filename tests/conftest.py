@@ -52,6 +52,8 @@ def _norm(v, digits):
     import datetime
     if v is None:
         return None
+    if isinstance(v, datetime.date) and not isinstance(v, datetime.datetime):
+        return datetime.datetime(v.year, v.month, v.day)
     if isinstance(v, datetime.datetime) and v.tzinfo is not None:
         v = v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
     if hasattr(v, "to_pydatetime"):
