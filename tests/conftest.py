@@ -72,6 +72,8 @@ def _norm(v, digits):
             pass
     if hasattr(v, "tolist"):
         return tuple(_norm(x, digits) for x in v.tolist())
+    if isinstance(v, dict):
+        return tuple(_norm(x, digits) for x in v.values())
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x, digits) for x in v)
     return v
