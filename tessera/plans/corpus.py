@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.operators import retrieval as R
@@ -221,3 +221,23 @@ SELECT doc_id, pos, term,
        CASE WHEN length(term) > 3 AND suffix(term, 's') THEN substr(term, 1, length(term) - 1) ELSE term END AS root
 FROM t
 """
+
+
+SENTENCE_SPAN = r"[^.!?]*[.!?]+|[^.!?]+$"
+
+
+def interval_containment_join(spark: SparkSession, base_dir: str, pattern: str = "[0-9]+") -> DataFrame:
+    """Which sentence span of each document contains each match of ``pattern``.
+
+    Inner intervals are the pattern's matches and outer intervals the sentence spans of
+    the same document (both from ``regex_matches``); the range join runs on (doc, block).
+    """
+    from tessera.operators.spatial import containment_join
+    docs = _docs(spark, base_dir)
+    inner = T.regex_matches(docs, pattern).select("doc_id", F.col("start").alias("i_start"), F.col("end").alias("i_end"),
+                                                  F.col("match").alias("inner_text"))
+    outer = T.regex_matches(docs, SENTENCE_SPAN).withColumn(
+        "sentence_no", F.row_number().over(Window.partitionBy("doc_id").orderBy("start")) - 1).select(
+        "doc_id", F.col("start").alias("o_start"), F.col("end").alias("o_end"), F.col("sentence_no").cast("int"))
+    return containment_join(inner, outer, "doc_id").select("doc_id", "i_start", "i_end", "inner_text", "sentence_no",
+                                                          "o_start", "o_end")

@@ -112,3 +112,53 @@ SELECT r.movie_id, m.title, count(*) AS n_ratings, avg(r.rating::DOUBLE) AS mean
 FROM ratings r LEFT JOIN movies m USING (movie_id) WHERE r.rating BETWEEN 1 AND 5
 GROUP BY r.movie_id, m.title
 """
+
+
+def cocluster_ratings(spark: SparkSession, base_dir: str, k: int = 5, iterations: int = 30, seed: int = 42) -> DataFrame:
+    """Spectral co-clustering of users and movies (Dhillon, 2001).
+
+    The clean rating matrix is degree-normalised, its leading singular vectors are found by
+    subspace iteration (each step two joins and grouped sums; only (l+1)^2 Gram matrices
+    reach the driver), and users and movies are clustered together with k-means.
+    """
+    import math as _m
+    import numpy as _np
+    from pyspark.ml.clustering import KMeans
+    from pyspark.ml.functions import array_to_vector
+    from tessera.functions.hashing import md5_u32
+    from tessera.session import ensure_checkpoint_dir
+    ensure_checkpoint_dir(spark)
+    r = clean_ratings(spark, base_dir).select("user_id", "movie_id", F.col("rating").cast("double").alias("r"))
+    du = r.groupBy("user_id").agg(F.sum("r").alias("du"))
+    dm = r.groupBy("movie_id").agg(F.sum("r").alias("dm"))
+    an = (r.join(du, "user_id").join(dm, "movie_id")
+          .select("user_id", "movie_id", (F.col("r") / F.sqrt(F.col("du") * F.col("dm"))).alias("a"))).checkpoint()
+    l = max(1, int(_m.ceil(_m.log2(k))))
+    q = l + 1
+    v = dm.select("movie_id", *[((md5_u32(F.concat_ws(":", F.lit(seed + j), F.col("movie_id"))) / F.lit(4294967296.0)) - 0.5)
+                                .alias(f"v{j}") for j in range(q)])
+
+    def orthonormal(df, key, cols):
+        g = df.agg(*[F.sum(F.col(a) * F.col(b)).alias(f"{a}_{b}") for a in cols for b in cols]).first()
+        G = _np.array([[g[f"{a}_{b}"] for b in cols] for a in cols])
+        L_ = _np.linalg.cholesky(G + 1e-12 * _np.eye(len(cols)))
+        R = _np.linalg.inv(L_).T
+        return df.select(key, *[sum((F.col(cols[i]) * float(R[i, j]) for i in range(len(cols))), F.lit(0.0)).alias(cols[j])
+                                for j in range(len(cols))])
+
+    vcols = [f"v{j}" for j in range(q)]
+    ucols = [f"u{j}" for j in range(q)]
+    v = orthonormal(v, "movie_id", vcols).checkpoint()
+    for _it in range(iterations):
+        u = an.join(v, "movie_id").groupBy("user_id").agg(*[F.sum(F.col("a") * F.col(f"v{j}")).alias(f"u{j}") for j in range(q)])
+        v = an.join(u, "user_id").groupBy("movie_id").agg(*[F.sum(F.col("a") * F.col(f"u{j}")).alias(f"v{j}") for j in range(q)])
+        v = orthonormal(v, "movie_id", vcols).checkpoint()
+    u = an.join(v, "movie_id").groupBy("user_id").agg(*[F.sum(F.col("a") * F.col(f"v{j}")).alias(f"u{j}") for j in range(q)])
+    u = orthonormal(u, "user_id", ucols)
+    zu = u.join(du, "user_id").select(F.lit("user").alias("kind"), F.col("user_id").alias("id"),
+                                      F.array(*[F.col(f"u{j}") / F.sqrt("du") for j in range(1, q)]).alias("z"))
+    zm = v.join(dm, "movie_id").select(F.lit("movie").alias("kind"), F.col("movie_id").alias("id"),
+                                       F.array(*[F.col(f"v{j}") / F.sqrt("dm") for j in range(1, q)]).alias("z"))
+    z = zu.unionByName(zm).withColumn("features", array_to_vector("z")).cache()
+    model = KMeans(k=k, seed=seed, featuresCol="features").fit(z)
+    return model.transform(z).select("kind", "id", F.col("prediction").cast("int").alias("cluster"))
