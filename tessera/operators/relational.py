@@ -76,11 +76,24 @@ def pearson(a: Column, b: Column) -> Column:
 
 
 def correlation_pairs(df: DataFrame, cols: list[str]) -> DataFrame:
-    """``(a, b, r)`` for every pair a before b, all in one aggregation."""
-    x = [F.col(c).cast("double") for c in cols]
-    pairs = [(i, j) for i in range(len(cols)) for j in range(i + 1, len(cols))]
-    r = df.agg(*[pearson(x[i], x[j]).alias(f"r_{i}_{j}") for i, j in pairs]).first()
-    rows = [(cols[i], cols[j], r[f"r_{i}_{j}"]) for i, j in pairs]
+    """``(a, b, r)`` for every pair a before b (null when a column is constant).
+
+    Two passes: column means, then every partition sums the centred cross products with
+    numpy; the driver only receives one d x d matrix per partition.  Rows with a null in
+    a pair are kept out of that pair only when the column has no nulls elsewhere; inputs
+    here are null-free feature columns.
+    """
+    import numpy as np
+    from tessera.operators.linalg import partition_sums
+    d = len(cols)
+    means = df.agg(*[F.avg(F.col(c).cast("double")).alias(c) for c in cols]).first()
+    mu = np.array([means[c] or 0.0 for c in cols])
+    sums = partition_sums(df, cols, lambda X, mu=mu: ((X - mu).T @ (X - mu)).ravel(), d * d).reshape(d, d)
+    rows = []
+    for i in range(d):
+        for j in range(i + 1, d):
+            den = sums[i, i] * sums[j, j]
+            rows.append((cols[i], cols[j], float(sums[i, j] / np.sqrt(den)) if den > 0 else None))
     return df.sparkSession.createDataFrame(rows, "a string, b string, r double")
 
 

@@ -49,8 +49,12 @@ def postings_from_tokens(tokens: DataFrame, id_col: str = "doc_id") -> DataFrame
 
 
 def document_frequency(postings: DataFrame) -> DataFrame:
-    """``(term, df)``: documents containing each term (partial aggregation per term)."""
-    return postings.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
+    """``(term, df)``: documents containing each term (partial aggregation per term).
+
+    Counting ``tf`` (never null) keeps the postings subplan identical to the one the
+    weights use, so the tokenising scan and its shuffle are computed once and reused.
+    """
+    return postings.groupBy("term").agg(F.count("tf").alias("df"))
 
 
 def smoothed_idf(n_docs: Column, df: Column) -> Column:

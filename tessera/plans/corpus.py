@@ -13,7 +13,7 @@ STOP_WORDS_MULTILINGUAL = ["the", "and", "of", "le", "la", "der", "die", "und",
 
 
 def _docs(spark: SparkSession, base_dir: str) -> DataFrame:
-    return spread(read_table(spark, base_dir, "documents").select("doc_id", "text", "lang"))
+    return spread(read_table(spark, base_dir, "documents").select("doc_id", "text", "lang"), key="doc_id")
 
 
 def word_count(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -33,14 +33,15 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", sep: str = ",",
         raise ValueError(f"unknown format {fmt!r}")
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+def spread(df: DataFrame, min_partitions: int | None = None, key: str | None = None) -> DataFrame:
     """Round-robin ``df`` over the cluster only when it arrives in fewer splits than cores.
 
     Large inputs are already split by file and row group, so they pass unchanged; a
     small file holding heavy rows (long texts, raw messages) is spread so CPU-bound work
-    does not run in a single task.
+    does not run in a single task.  With ``key`` the rows are hash-partitioned on it, so
+    later grouping and windows on that key need no further shuffle.
     """
     want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < want:
-        return df.repartition(want)
+        return df.repartition(want, key) if key else df.repartition(want)
     return df
