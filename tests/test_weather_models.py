@@ -15,8 +15,18 @@ def test_linear_fit_matches_sql_slope(spark, data_dir):
 def test_metrics_and_loo(spark, data_dir):
     m = M.regression_metrics(spark, data_dir).first()
     assert abs(m.rmse ** 2 - m.mse) < 1e-9 and 0 < m.r2 < 1
-    loo = M.leave_one_out(spark, data_dir).first()
-    assert loo.n == m.n and loo.loo_mse >= m.mse * 0.99
+    from tessera.plans.weather import tmax_lag_features
+    pdf = tmax_lag_features(spark, data_dir).toPandas()
+    X = np.column_stack([np.ones(len(pdf)), pdf[["lag1", "lag2", "lag3"]].to_numpy()])
+    y = pdf.tmax.to_numpy()
+    for alpha in (0.0, 10.0):
+        pen = np.eye(4) * alpha
+        pen[0, 0] = 0
+        A = np.linalg.inv(X.T @ X + pen)
+        h = np.einsum("ij,jk,ik->i", X, A, X)
+        e = y - X @ (A @ X.T @ y)
+        loo = M.leave_one_out(spark, data_dir, alpha=alpha).first()
+        assert loo.n == len(y) and abs(loo.loo_mse - np.mean((e / (1 - h)) ** 2)) < 1e-8
 
 
 def test_cross_validate_summary(spark, data_dir):
