@@ -104,3 +104,115 @@ def distinct_counts(df: DataFrame) -> DataFrame:
                *[F.count_if(F.col(c).isNull()).alias(f"n{i}") for i, c in enumerate(cols)]).first()
     return df.sparkSession.createDataFrame([(c, int(r[f"d{i}"]), int(r[f"n{i}"])) for i, c in enumerate(cols)],
                                            "column_name string, n_distinct bigint, nulls bigint")
+
+
+def select_columns(df: DataFrame, keep=None, drop=(), like: str | None = None, rename: dict | None = None) -> DataFrame:
+    """Keep listed columns (or those containing ``like``), drop others, rename by mapping."""
+    cols = list(keep) if keep else [c for c in df.columns if like is None or like in c]
+    out = df.select(*[c for c in cols if c not in set(drop)])
+    return out.withColumnsRenamed(rename) if rename else out
+
+
+def nullify(df: DataFrame, cols: list[str], sentinels=(), keep_if=None) -> DataFrame:
+    """Turn sentinel values (and NaN), or cells failing ``keep_if(col)``, into nulls."""
+    out = df
+    for c in cols:
+        bad = F.col(c).isin(list(sentinels)) if sentinels else F.lit(False)
+        if dict(df.dtypes)[c] in ("double", "float"):
+            bad = bad | F.isnan(c)
+        if keep_if is not None:
+            bad = bad | ~keep_if(F.col(c))
+        out = out.withColumn(c, F.when(F.coalesce(bad, F.lit(False)), F.lit(None)).otherwise(F.col(c)))
+    return out
+
+
+def drop_null_rows(df: DataFrame, cols=None) -> DataFrame:
+    return df.na.drop(how="any", subset=list(cols) if cols else None)
+
+
+def value_counts(df: DataFrame, col: str, above: int | None = None) -> DataFrame:
+    """Rows per value, optionally only values with strictly more than ``above`` rows."""
+    out = df.groupBy(col).agg(F.count(F.lit(1)).alias("n"))
+    return out.where(F.col("n") > above) if above is not None else out
+
+
+def share_where(df: DataFrame, predicate) -> DataFrame:
+    """Count and percentage of rows matching ``predicate`` (a column or SQL text)."""
+    pred = F.expr(predicate) if isinstance(predicate, str) else predicate
+    return df.agg(F.count_if(pred).alias("matching"), F.count(F.lit(1)).alias("rows")).withColumn(
+        "pct", F.try_divide(F.lit(100.0) * F.col("matching"), F.col("rows")))
+
+
+def union_labelled(frames: dict, tag: str = "source") -> DataFrame:
+    """Bag union by column name, tagging each row with its input's key."""
+    out = None
+    for name, f in frames.items():
+        t = f.withColumn(tag, F.lit(name))
+        out = t if out is None else out.unionByName(t, allowMissingColumns=True)
+    return out
+
+
+def except_rows(a: DataFrame, b: DataFrame, on=None, distinct: bool = False) -> DataFrame:
+    """Rows of ``a`` with no equal row (or key) in ``b``; ``a``'s repeats are kept unless distinct."""
+    if distinct:
+        return a.subtract(b)
+    keys = list(on) if on else a.columns
+    return a.join(b.select(*keys).distinct(), [a[k].eqNullSafe(b[k]) for k in keys] if not on else keys, "left_anti")
+
+
+def intersect_rows(a: DataFrame, b: DataFrame) -> DataFrame:
+    """Distinct rows present in both."""
+    return a.intersect(b)
+
+
+def sort_rows(df: DataFrame, keys: list, id_col: str) -> DataFrame:
+    """Stable sort: the keys, then the id column as the final tie-break."""
+    return df.orderBy(*keys, F.col(id_col))
+
+
+def top_k(df: DataFrame, order: list, k: int, offset: int = 0) -> DataFrame:
+    """Rows ``offset .. offset + k - 1`` under an explicit order (head, slice, arg-max)."""
+    return df.orderBy(*order).offset(offset).limit(k) if offset else df.orderBy(*order).limit(k)
+
+
+def standardize(df: DataFrame, cols: list[str], ddof: int = 0, fit: DataFrame | None = None) -> DataFrame:
+    """z-scores with moments from ``fit`` (default: ``df``); population deviation unless ddof=1."""
+    src = fit if fit is not None else df
+    sd = F.stddev_pop if ddof == 0 else F.stddev_samp
+    r = src.agg(*[x for c in cols for x in (F.avg(c).alias(f"m_{c}"), sd(c).alias(f"s_{c}"))]).first()
+    return df.withColumns({c: (F.col(c) - F.lit(r[f"m_{c}"])) / F.lit(r[f"s_{c}"]) if r[f"s_{c}"] else F.lit(0.0)
+                           for c in cols})
+
+
+def min_max_scale(df: DataFrame, cols: list[str], per_column: bool = True, fit: DataFrame | None = None) -> DataFrame:
+    """Scale to [0, 1] per column or over all listed columns together; a constant gives 0."""
+    src = fit if fit is not None else df
+    r = src.agg(*[x for c in cols for x in (F.min(c).alias(f"lo_{c}"), F.max(c).alias(f"hi_{c}"))]).first()
+    if per_column:
+        bounds = {c: (r[f"lo_{c}"], r[f"hi_{c}"]) for c in cols}
+    else:
+        lo = min(r[f"lo_{c}"] for c in cols)
+        hi = max(r[f"hi_{c}"] for c in cols)
+        bounds = {c: (lo, hi) for c in cols}
+    return df.withColumns({c: F.try_divide(F.col(c) - F.lit(lo), F.lit(hi - lo)) if hi != lo else F.lit(0.0)
+                           for c, (lo, hi) in bounds.items()})
+
+
+def one_hot(df: DataFrame, cols: list[str], levels: dict | None = None) -> DataFrame:
+    """One ``column_value`` 0/1 column per level, none dropped; pass ``levels`` to reuse train levels."""
+    lv = levels or {c: sorted(r[0] for r in df.select(c).distinct().collect() if r[0] is not None) for c in cols}
+    out = df
+    for c in cols:
+        out = out.withColumns({f"{c}_{v}": (F.col(c) == F.lit(v)).cast("int") for v in lv[c]})
+    return out
+
+
+def binarize(df: DataFrame, cols: list[str], threshold: float) -> DataFrame:
+    """1 where the value is strictly above the threshold, else 0."""
+    return df.withColumns({c: (F.col(c) > F.lit(threshold)).cast("int") for c in cols})
+
+
+def train_test_split(df: DataFrame, id_col: str, share: float = 0.7, seed: int = 42) -> DataFrame:
+    """Add ``is_train`` from a seeded hash of the id: repeatable and partition-independent."""
+    from tessera.functions.hashing import in_share
+    return df.withColumn("is_train", in_share(F.col(id_col), share, seed))

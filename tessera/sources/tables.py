@@ -45,3 +45,28 @@ def spread(df: DataFrame, min_partitions: int | None = None, key: str | None = N
     if df.rdd.getNumPartitions() < want:
         return df.repartition(want, key) if key else df.repartition(want)
     return df
+
+
+def read_delimited(spark: SparkSession, path: str, sep: str = ",", header: bool = False, schema=None,
+                   encoding: str = "UTF-8", names: list[str] | None = None) -> DataFrame:
+    """Comma, tab, pipe or space separated files; declared schema, or names for headerless files."""
+    reader = spark.read.option("sep", sep).option("header", header).option("encoding", encoding)
+    reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", False)
+    df = reader.csv(path)
+    return df.toDF(*names) if names else df
+
+
+def read_json_documents(spark: SparkSession, path: str, schema=None) -> DataFrame:
+    """Nested JSON lines with an explicit schema (or inferred when none is given)."""
+    return (spark.read.schema(schema) if schema is not None else spark.read).json(path)
+
+
+def read_labelled_files(spark: SparkSession, root: str, index: DataFrame | None = None, glob: str = "*") -> DataFrame:
+    """One row per file ``(path, content, label)``: labelled by an index of ``(label, path)``
+    rows when given, else by the file's parent folder name."""
+    from pyspark.sql import functions as F
+    files = (spark.read.format("binaryFile").option("pathGlobFilter", glob).option("recursiveFileLookup", True)
+             .load(root).select("path", "content"))
+    if index is not None:
+        return files.join(index.select("path", F.lower(F.trim("label")).alias("label")), "path", "left")
+    return files.withColumn("label", F.regexp_extract("path", r"/([^/]+)/[^/]+$", 1))
