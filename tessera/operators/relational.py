@@ -79,9 +79,8 @@ def correlation_pairs(df: DataFrame, cols: list[str]) -> DataFrame:
     """``(a, b, r)`` for every pair a before b (null when a column is constant).
 
     Two passes: column means, then every partition sums the centred cross products with
-    numpy; the driver only receives one d x d matrix per partition.  Rows with a null in
-    a pair are kept out of that pair only when the column has no nulls elsewhere; inputs
-    here are null-free feature columns.
+    numpy; Spark's driver only receives one d x d matrix per partition.  The columns must
+    be null-free (a null would make its sums NaN).
     """
     import numpy as np
     from tessera.operators.linalg import partition_sums
