@@ -311,3 +311,14 @@ CONNECTION_DESCRIBE_SQL = " UNION ALL ".join(
         quantile_cont({c}::DOUBLE, 0.25) AS q1, quantile_cont({c}::DOUBLE, 0.5) AS median,
         quantile_cont({c}::DOUBLE, 0.75) AS q3, max({c})::DOUBLE AS max FROM connections GROUP BY 2"""
     for c in NUMERIC)
+
+LOAD_CONNECTIONS_SQL = ("SELECT * FROM connections WHERE "
+                        + " AND ".join(f"{c} IS NOT NULL" for c in COLUMNS)
+                        + " AND " + " AND ".join(f"{c} >= 0" for c in COUNT_FEATURES)
+                        + " AND " + " AND ".join(f"{c} BETWEEN 0 AND 1" for c in RATE_FEATURES)
+                        + " AND protocol_type IN ('tcp', 'udp', 'icmp') AND trim(attack_type) <> ''")
+
+LABEL_CORRELATION_SELECTION_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS feature, CASE WHEN stddev_pop({c}) > 0 THEN corr({c}, CASE WHEN attack_type = 'normal' THEN 0 ELSE 1 END) END AS r, "
+    f"coalesce(abs(CASE WHEN stddev_pop({c}) > 0 THEN corr({c}, CASE WHEN attack_type = 'normal' THEN 0 ELSE 1 END) END) > 0.1, false) AS kept "
+    f"FROM connections" for c in NUMERIC)

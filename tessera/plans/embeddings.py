@@ -282,3 +282,26 @@ def multi_density_dbscan(spark: SparkSession, base_dir: str, eps_list=(0.01, 0.0
         remaining = remaining.join(acc.select("id"), "id", "left_anti").checkpoint()
     return (pts.select("id").join(accepted, "id", "left")
             .select("id", F.coalesce("cluster", F.lit(-1).cast("long")).alias("cluster"), F.col("level").cast("int")))
+
+
+_POINTS_SQL = ("SELECT vec_id AS id, embedding[1]::DOUBLE AS x, embedding[2]::DOUBLE AS y, abs(embedding[3]::DOUBLE) AS r "
+               "FROM embeddings WHERE embedding IS NOT NULL AND embedding[1] IS NOT NULL AND embedding[2] IS NOT NULL")
+
+POINT_RADIUS_PAIRS_SQL = f"""
+WITH p AS ({_POINTS_SQL})
+SELECT a.id AS a, b.id AS b, sqrt((a.x - b.x) ^ 2 + (a.y - b.y) ^ 2) AS distance FROM p a, p b
+WHERE sqrt((a.x - b.x) ^ 2 + (a.y - b.y) ^ 2) <= 0.02
+"""
+
+BOX_OVERLAP_PAIRS_SQL = f"""
+WITH p AS ({_POINTS_SQL})
+SELECT a.id AS a, b.id AS b FROM p a, p b
+WHERE a.id < b.id AND a.x - a.r < b.x + b.r AND b.x - b.r < a.x + a.r AND a.y - a.r < b.y + b.r AND b.y - b.r < a.y + a.r
+"""
+
+CENTER_EMBEDDINGS_SQL = """
+WITH c AS (SELECT vec_id AS i, CAST(j - 1 AS INTEGER) AS j, embedding[j]::DOUBLE AS v
+           FROM embeddings, range(1, 65) t(j) WHERE embedding IS NOT NULL AND embedding[j] IS NOT NULL),
+m AS (SELECT j, avg(v) AS m FROM c GROUP BY j)
+SELECT i, j, 1.0 * (v - m) AS v FROM c JOIN m USING (j)
+"""

@@ -65,6 +65,9 @@ def _norm(v, digits):
         if math.isnan(v):
             return None
         return round(v, digits)
+    import numpy as np
+    if isinstance(v, np.ndarray):
+        return tuple(_norm(x, digits) for x in v.tolist())
     if hasattr(v, "item") and not isinstance(v, (str, bytes)):
         try:
             return _norm(v.item(), digits)
