@@ -54,3 +54,12 @@ def bounded_sample(rows: DataFrame, id_col: str, class_col: str, max_rows: int,
     for r in counts:
         keep = keep | ((F.col(class_col) == F.lit(r[class_col])) & (bucket < F.lit(int(1_000_000 * min(1.0, share / r["count"])))))
     return rows.where(keep)
+
+
+def text_slices(offsets: np.ndarray, limit: int = 4 << 20):
+    """Ranges of texts of about ``limit`` bytes together, so array work needs bounded memory."""
+    lo, n = 0, len(offsets) - 1
+    while lo < n:
+        hi = max(lo + 1, int(np.searchsorted(offsets, offsets[lo] + limit, "right")) - 1)
+        yield lo, min(hi, n)
+        lo = hi

@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.common import ASCII_LOWER, bounded_sample, flat_text, id_remainder
+from tessera.llm.common import ASCII_LOWER, bounded_sample, flat_text, id_remainder, text_slices
 from tessera.sources.tables import read_table
 
 UNKNOWN = "und"
@@ -26,7 +26,6 @@ FOLD = ASCII_LOWER.copy()
 FOLD[:65] = 32
 FOLD[91:97] = 32
 FOLD[123:128] = 32
-CHUNK = 1 << 20
 
 
 @dataclass
@@ -54,17 +53,17 @@ def subword_buckets(data: np.ndarray, offsets: np.ndarray, n_buckets: int):
 
 
 def document_logits(model: LanguageModel, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Logits of every text, summed in bounded pieces so long texts need no more memory than short ones."""
+    """Logits of every whole text: the mean contribution of its n-grams, plus the bias."""
     n_buckets = len(model.scores)
     table = np.vstack([model.scores, np.zeros((1, model.scores.shape[1]), np.float32)])
     sums = np.zeros((len(offsets) - 1, table.shape[1]))
     lengths = np.diff(offsets)
-    filled = np.flatnonzero(lengths)
-    for h in subword_buckets(data, offsets, n_buckets):
-        for lo in range(0, len(h), CHUNK):
-            hi = min(len(h), lo + CHUNK)
-            inside = filled[(offsets[filled] < hi) & (offsets[filled + 1] > lo)]
-            sums[inside] += np.add.reduceat(table[h[lo:hi]], np.maximum(offsets[inside] - lo, 0), axis=0)
+    for lo, hi in text_slices(offsets):
+        part = offsets[lo:hi + 1] - offsets[lo]
+        filled = np.flatnonzero(lengths[lo:hi])
+        if len(filled):
+            for h in subword_buckets(data[offsets[lo]:offsets[hi]], part, n_buckets):
+                sums[lo + filled] += np.add.reduceat(table[h], part[filled], axis=0)
     grams = sum(np.maximum(lengths - n + 1, 0) for n in ORDERS)
     return sums / np.maximum(grams, 1)[:, None] + model.bias
 
@@ -78,10 +77,10 @@ def _sample_features(n_buckets: int):
     def run(batches):
         for batch in batches:
             data, offsets = flat_text(batch.column("text"))
-            hashed = list(subword_buckets(data, offsets, n_buckets))
             ids, counts = [], []
             for a, b in zip(offsets[:-1], offsets[1:]):
-                c = np.bincount(np.concatenate([h[a:b] for h in hashed]), minlength=n_buckets + 1)[:n_buckets]
+                hashed = subword_buckets(data[a:b], np.array([0, b - a]), n_buckets)
+                c = np.bincount(np.concatenate(list(hashed)), minlength=n_buckets + 1)[:n_buckets]
                 found = np.flatnonzero(c)
                 ids.append(found.astype(np.uint32).tobytes())
                 counts.append(c[found].astype(np.float32).tobytes())

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.common import bounded_sample, id_remainder
+from tessera.session import scratch_path
 from tessera.sources.tables import read_table
 
 WORDS = re.compile(r"[^\W\d_]+")
@@ -33,7 +34,7 @@ class Lexicon:
     """Terms as a trie; each node maps a letter to a child, ``"$"`` ends a whole word and ``"*"`` a word beginning."""
     words: list[str]
     stems: list[str]
-    min_fuzzy_length: int = 5
+    min_fuzzy_length: int = 6
     root: dict = field(default_factory=dict)
     halves: set = field(default_factory=set)
 
@@ -194,15 +195,21 @@ def fit_toxicity_model(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id
     """Learn lexicon and weights from at most about ``max_rows`` labelled rows, evenly over both classes.
 
     Null labels and labels of absent documents are ignored.  Without toxic examples the
-    lexicon is empty and every text scores low.  A term needs ``min_docs`` toxic documents and
-    ``min_share`` of them all, so the wording of a few copied documents doesn't enter the lexicon.
+    lexicon is empty and every text scores low.  Copies (texts that share the smallest hash of
+    their long words) count once.  A term needs ``min_docs`` toxic documents and
+    ``min_share`` of them all, so words of single documents don't enter the lexicon.
     """
     marked = labels.select(F.col(id_col).alias("doc_id"), F.col(label_col).cast("int").alias("label")).where(
         F.col("label").isin(0, 1) & F.col("doc_id").isNotNull()).dropDuplicates(["doc_id"])
     sample = bounded_sample(marked, "doc_id", "label", max_rows)
-    texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")).join(
-        F.broadcast(sample), "doc_id").select("text", "label")
-    sizes = {r["label"]: r["count"] for r in sample.groupBy("label").count().collect()}
+    long_words = F.filter(F.split("text", r"\s+"), lambda w: F.length(w) >= 10)
+    texts = (docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")).join(F.broadcast(sample), "doc_id")
+             .withColumn("kin", F.coalesce(F.array_min(F.transform(long_words, lambda w: F.xxhash64(w))), F.xxhash64("text")))
+             .groupBy("kin", "label").agg(F.min("text").alias("text")).select("text", "label"))
+    path = scratch_path(docs.sparkSession, "toxicity_sample")
+    texts.write.parquet(path)
+    texts = docs.sparkSession.read.parquet(path)
+    sizes = {r["label"]: r["count"] for r in texts.groupBy("label").count().collect()}
     support = max(min_docs, int(min_share * sizes.get(1, 0)))
     terms = (texts.mapInArrow(_term_counts, "term string, label int, n bigint").groupBy("term")
              .agg(F.sum(F.when(F.col("label") == 1, F.col("n")).otherwise(0)).alias("toxic"),
@@ -221,12 +228,13 @@ def fit_toxicity_model(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id
     rows = texts.mapInArrow(featurize, "x array<double>, label int").collect()
     x = np.array([r["x"] for r in rows]).reshape(-1, 5)
     y = np.array([r["label"] for r in rows], float)
-    weights, bias = np.zeros(5), -3.0
+    prior = np.array([3.0, 2.0, 0.0, 1.0, 0.5])  # where the sample says nothing, hits speak for toxicity
+    weights, bias = prior.copy(), -3.0
     if len(y):
         share = np.where(y == 1, 0.1, 0.9) / np.maximum(np.where(y == 1, (y == 1).sum(), (y == 0).sum()), 1)
         for _ in range(3000):
             error = share * (1 / (1 + np.exp(-(x @ weights + bias))) - y)
-            weights -= 2.0 * (x.T @ error + 1e-5 * weights)
+            weights -= 2.0 * (x.T @ error + 1e-3 * (weights - prior))
             bias -= 2.0 * error.sum()
     return ToxicityModel(lexicon, weights, float(bias))
 
