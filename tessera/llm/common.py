@@ -9,6 +9,11 @@ from pyspark.sql import functions as F
 
 ASCII_LOWER = np.arange(256, dtype=np.uint8)
 ASCII_LOWER[65:91] += 32
+IS_SPACE = np.zeros(256, bool)
+IS_SPACE[[9, 10, 11, 12, 13, 32]] = True
+#: Random value of each byte, and the odd factor whose powers weigh its place in a word.
+BYTE_VALUES = np.random.default_rng(2024).integers(0, 2**63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
+PLACE = 0x9E3779B97F4A7C15
 
 
 def id_remainder(column: str, modulus: int) -> Column:
@@ -63,3 +68,53 @@ def text_slices(offsets: np.ndarray, limit: int = 4 << 20):
         hi = max(lo + 1, int(np.searchsorted(offsets, offsets[lo] + limit, "right")) - 1)
         yield lo, min(hi, n)
         lo = hi
+
+
+def mix(h: np.ndarray) -> np.ndarray:
+    """A bijective scrambling of 64-bit values, so their high and low bits are equally random."""
+    h = (h ^ (h >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    h = (h ^ (h >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return h ^ (h >> np.uint64(31))
+
+
+def _powers(base: int, n: int, kept={}) -> np.ndarray:
+    if len(kept.get(base, ())) < n:
+        factors = np.full(max(n, 1 << 20), base, np.uint64)
+        factors[:1] = 1
+        kept[base] = np.multiply.accumulate(factors)
+    return kept[base][:n]
+
+
+def prefix_hashes(data: np.ndarray, values: np.ndarray = BYTE_VALUES) -> tuple[np.ndarray, np.ndarray]:
+    """Running sums and inverse weights: ``(sums[b] - sums[a]) * inverse[a]`` identifies bytes ``a`` to ``b``."""
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(values[data] * _powers(PLACE, len(data)), out=sums[1:])
+    return sums, _powers(pow(PLACE, -1, 1 << 64), len(data) + 1)
+
+
+def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """64-bit hash of every word (a run without ASCII white space, A-Z lower-cased), and each text's first word."""
+    low = ASCII_LOWER[data]
+    inside = ~IS_SPACE[low]
+    edge = np.zeros(len(data) + 1, bool)
+    edge[offsets] = True
+    starts = np.flatnonzero(inside & (edge[:-1] | np.concatenate([[True], ~inside[:-1]])))
+    ends = np.flatnonzero(inside & (edge[1:] | np.concatenate([~inside[1:], [True]]))) + 1
+    sums, inverse = prefix_hashes(low)
+    return mix((sums[ends] - sums[starts]) * inverse[starts]), np.searchsorted(starts, offsets)
+
+
+def spread_by_key(keys: np.ndarray, n: int, *columns: np.ndarray):
+    """``(part, columns...)`` for each non-empty part of ``keys % n``, every column as bytes."""
+    part = (keys % np.uint64(n)).astype(np.int64)
+    order = np.argsort(part, kind="stable")
+    part = part[order]
+    cuts = np.flatnonzero(np.concatenate([[True], part[1:] != part[:-1]])) if len(part) else []
+    columns = [c[order] for c in columns]
+    for a, b in zip(cuts, [*cuts[1:], len(part)]):
+        yield int(part[a]), *(c[a:b].tobytes() for c in columns)
+
+
+def join_bytes(column, dtype) -> np.ndarray:
+    """The arrays packed in a binary column, one after another."""
+    return np.frombuffer(b"".join(column.to_pylist()), dtype)
