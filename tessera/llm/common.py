@@ -14,6 +14,7 @@ IS_SPACE[[9, 10, 11, 12, 13, 32]] = True
 #: Random value of each byte, and the odd factor whose powers weigh its place in a word.
 BYTE_VALUES = np.random.default_rng(2024).integers(0, 2**63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
 PLACE = 0x9E3779B97F4A7C15
+BITMAP_BITS = 25
 
 
 def id_remainder(column: str, modulus: int) -> Column:
@@ -118,3 +119,20 @@ def spread_by_key(keys: np.ndarray, n: int, *columns: np.ndarray):
 def join_bytes(column, dtype) -> np.ndarray:
     """The arrays packed in a binary column, one after another."""
     return np.frombuffer(b"".join(column.to_pylist()), dtype)
+
+
+def key_bitmap(keys: DataFrame, column: str, bits: int = BITMAP_BITS) -> np.ndarray:
+    """A bitmap of fixed size over the keys' leading bits: it lets all keys through, and few others."""
+    slot = F.shiftrightunsigned(F.col(column), 64 - bits)
+    rows = (keys.select(slot.alias("slot")).groupBy(F.bitmap_bucket_number(F.col("slot") + 1).alias("block"))
+            .agg(F.bitmap_construct_agg(F.bitmap_bit_position(F.col("slot") + 1)).alias("map")))
+    out = np.zeros((1 << bits) // 8, np.uint8)
+    for r in rows.toLocalIterator():
+        out[(r["block"] - 1) * 4096:r["block"] * 4096] = np.frombuffer(bytes(r["map"]), np.uint8)
+    return out
+
+
+def in_bitmap(bitmap: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Whether each key may be among those of ``key_bitmap``."""
+    slot = (keys >> np.uint64(64 - int(len(bitmap) * 8 - 1).bit_length())).astype(np.int64)
+    return ((bitmap[slot >> 3] >> (slot & 7).astype(np.uint8)) & 1).astype(bool)

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.common import flat_text, group_count, join_bytes, mix, spread_by_key, text_slices, word_hashes
+from tessera.llm.common import flat_text, group_count, in_bitmap, join_bytes, key_bitmap, mix, spread_by_key, text_slices, word_hashes
 from tessera.operators.graph import connected_components
 from tessera.session import scratch_path
 from tessera.sources.tables import read_table
@@ -156,7 +156,7 @@ def _allocate(table: pa.Table) -> pa.Table:
                     names=["set_id", "key", "probe"])
 
 
-def _describe_sets(bitmap: np.ndarray, bits: int):
+def _describe_sets(bitmap: np.ndarray):
     """Identity and size of every row's set; its elements too where it may have a partner."""
     def run(batches):
         for batch in batches:
@@ -165,8 +165,7 @@ def _describe_sets(bitmap: np.ndarray, bits: int):
             for lo, hi in text_slices(offsets, 1 << 20):
                 elements, cuts = shingle_sets(data[offsets[lo]:offsets[hi]], offsets[lo:hi + 1] - offsets[lo])
                 own = set_ids(elements, cuts)
-                slot = (own >> np.uint64(64 - bits)).astype(np.int64)
-                wanted = (bitmap[slot >> 3] >> (slot & 7).astype(np.uint8)) & 1
+                wanted = in_bitmap(bitmap, own)
                 ids.append(own)
                 sizes.append(np.diff(cuts))
                 members += [elements[a:b].tobytes() if w else None for a, b, w in zip(cuts[:-1], cuts[1:], wanted)]
@@ -177,17 +176,6 @@ def _describe_sets(bitmap: np.ndarray, bits: int):
     return run
 
 
-def _key_bitmap(keys: DataFrame, column: str, bits: int = 25) -> np.ndarray:
-    """A bitmap of fixed size over the keys' leading bits: it lets all keys through, and few others."""
-    slot = F.shiftrightunsigned(F.col(column), 64 - bits)
-    rows = (keys.select(slot.alias("slot")).groupBy(F.bitmap_bucket_number(F.col("slot") + 1).alias("block"))
-            .agg(F.bitmap_construct_agg(F.bitmap_bit_position(F.col("slot") + 1)).alias("map")))
-    out = np.zeros((1 << bits) // 8, np.uint8)
-    for r in rows.toLocalIterator():
-        out[(r["block"] - 1) * 4096:r["block"] * 4096] = np.frombuffer(bytes(r["map"]), np.uint8)
-    return out
-
-
 def _similar(batches):
     """Pairs whose sets reach the required similarity."""
     for batch in batches:
@@ -225,7 +213,7 @@ def link_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     entries = spark.read.parquet(f"{base}/entries")
 
     id_type = rows.schema["doc_id"].dataType.simpleString()
-    described = _describe_sets(_key_bitmap(entries.select("set_id").distinct(), "set_id"), 25)
+    described = _describe_sets(key_bitmap(entries.select("set_id").distinct(), "set_id"))
     rows.mapInArrow(described, f"doc_id {id_type}, set_id bigint, n_shingles bigint, members binary").write.parquet(f"{base}/sets")
     described = spark.read.parquet(f"{base}/sets")
     sets = described.where("members is not null").groupBy("set_id").agg(F.first("members").alias("members"))
