@@ -93,14 +93,19 @@ def prefix_hashes(data: np.ndarray, values: np.ndarray = BYTE_VALUES) -> tuple[n
     return sums, _powers(pow(PLACE, -1, 1 << 64), len(data) + 1)
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """64-bit hash of every word (a run without ASCII white space, A-Z lower-cased), and each text's first word."""
-    low = ASCII_LOWER[data]
+def word_spans(low: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Start and end of every word: a run without ASCII white space that stays inside its text."""
     inside = ~IS_SPACE[low]
-    edge = np.zeros(len(data) + 1, bool)
+    edge = np.zeros(len(low) + 1, bool)
     edge[offsets] = True
     starts = np.flatnonzero(inside & (edge[:-1] | np.concatenate([[True], ~inside[:-1]])))
-    ends = np.flatnonzero(inside & (edge[1:] | np.concatenate([~inside[1:], [True]]))) + 1
+    return starts, np.flatnonzero(inside & (edge[1:] | np.concatenate([~inside[1:], [True]]))) + 1
+
+
+def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """64-bit hash of every word with A-Z lower-cased, and the number of each text's first word."""
+    low = ASCII_LOWER[data]
+    starts, ends = word_spans(low, offsets)
     sums, inverse = prefix_hashes(low)
     return mix((sums[ends] - sums[starts]) * inverse[starts]), np.searchsorted(starts, offsets)
 
