@@ -38,8 +38,7 @@ def class_report_rows(df: DataFrame, label: str, prediction: str, classes: list,
         fn = sum(n for (l, p), n in cells.items() if l == c and p != c)
         tn = total - tp - fp - fn
         prec, rec = _ratio(tp, tp + fp), _ratio(tp, tp + fn)
-        f1 = (2 * prec * rec / (prec + rec)) if prec is not None and rec is not None and (prec + rec) > 0 else (
-            0.0 if prec is not None and rec is not None else None)
+        f1 = (2 * prec * rec / (prec + rec)) if prec is not None and rec is not None and (prec + rec) > 0 else None
         row = {"class": names[i] if names else str(c), "precision": prec, "recall": rec, "f1": f1,
                "support": tp + fn, "accuracy": acc}
         if with_fpr:

@@ -76,6 +76,8 @@ def bfs(edges: DataFrame, sources: DataFrame, max_rounds: int = 10_000) -> DataF
             break
         visited = visited.unionByName(new.select("source", "id", "hops", "parent")).checkpoint()
         frontier = new.select("source", "id")
+    else:
+        raise RuntimeError(f"the search did not end in {max_rounds} rounds")
     return visited.select("source", "id", F.col("hops").cast("int"), "parent")
 
 
@@ -100,6 +102,8 @@ def shortest_paths(weighted: DataFrame, sources: DataFrame, max_rounds: int = 10
         dist = (dist.join(improved.select("source", "id"), ["source", "id"], "left_anti")
                 .unionByName(improved)).checkpoint()
         changed = improved
+    else:
+        raise RuntimeError(f"paths did not settle in {max_rounds} rounds")
     return dist.select("source", "id", F.col("d").alias("distance"))
 
 
@@ -136,6 +140,8 @@ def component_diameters(components: DataFrame, edges: DataFrame, block_bits: int
             last = comp_round if last is None else last.unionByName(comp_round)
             last = last.groupBy("component").agg(F.max("r").alias("r")).checkpoint()
             reach = spread_.checkpoint()
+        else:
+            raise RuntimeError(f"diameters did not settle in {max_rounds} rounds")
     diam = last if last is not None else spark.createDataFrame([], "component long, r int")
     return (sizes.join(diam, "component", "left")
             .select("component", "component_size", F.coalesce("r", F.lit(0)).cast("int").alias("diameter")))

@@ -115,7 +115,7 @@ def collocations(docs: DataFrame, k: int = 10, score: str = "pmi", id_col: str =
     u1 = unigrams.select(F.col("term").alias("w1"), F.col("n").alias("n_x"))
     u2 = unigrams.select(F.col("term").alias("w2"), F.col("n").alias("n_y"))
     scored = (pairs.join(u1, "w1").join(u2, "w2")
-              .withColumn("pmi", F.log2(F.col("n_xy") * total / (F.col("n_x") * F.col("n_y")))))
+              .withColumn("pmi", F.log2(F.col("n_xy").cast("double") * total / F.col("n_x") / F.col("n_y"))))
     key = F.col("pmi") if score == "pmi" else F.col("n_xy")
     order = [key.desc(), F.col("n_xy").desc(), F.col("w1"), F.col("w2")]
     return (scored.orderBy(*order).limit(k)

@@ -159,7 +159,7 @@ def mutual_information(df: DataFrame, features: list[str], label: str) -> DataFr
     cells = (cells.withColumn("n", F.sum("nxy").over(wf))
              .withColumn("nx", F.sum("nxy").over(Window.partitionBy("feature", "x")))
              .withColumn("ny", F.sum("nxy").over(Window.partitionBy("feature", label))))
-    term = F.col("nxy") / F.col("n") * F.log(F.col("nxy") * F.col("n") / (F.col("nx") * F.col("ny")))
+    term = F.col("nxy") / F.col("n") * F.log(F.col("nxy").cast("double") * F.col("n") / F.col("nx") / F.col("ny"))
     return cells.groupBy("feature").agg(F.sum(term).alias("mi"))
 
 

@@ -23,7 +23,7 @@ MAIL_STOP_WORDS = ["and", "are", "but", "can", "for", "from", "not", "that", "th
 
 def label_frames(messages: DataFrame, index: DataFrame):
     """``(labelled, unlabelled, missing_files)``."""
-    idx = (index.select(F.lower(F.trim("label")).alias("label"), "path").distinct()
+    idx = (index.select(F.lower(F.regexp_replace("label", r"^\s+|\s+$", "")).alias("label"), "path").distinct()
            .where(F.col("label").isin("spam", "ham")))
     agreed = (idx.groupBy("path").agg(F.count_distinct("label").alias("__k"), F.first("label").alias("label"))
               .where(F.col("__k") == 1).drop("__k"))

@@ -17,6 +17,25 @@ def read_table(spark: SparkSession, base_dir: str, name: str, schema=None) -> Da
     return reader.parquet(table_path(base_dir, name))
 
 
+def path_kind(spark: SparkSession, path: str) -> str | None:
+    """``"folder"``, ``"file"`` or None where nothing exists, on any file system Spark reads."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(target):
+        return None
+    return "folder" if fs.getFileStatus(target).isDirectory() else "file"
+
+
+def stream_table(spark: SparkSession, source_dir: str, name: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
+    """A stream over the files of ``<source_dir>/<name>``: a folder of part files, or files matching that name."""
+    reader = spark.readStream.schema(schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    if path_kind(spark, f"{source_dir.rstrip('/')}/{name}") == "folder":
+        return reader.parquet(f"{source_dir.rstrip('/')}/{name}")
+    return reader.option("pathGlobFilter", name).parquet(source_dir)
+
+
 def write_table(df: DataFrame, path: str, fmt: str = "parquet", sep: str = ",",
                 mode: str = "overwrite", header: bool = True) -> None:
     """Save a result as Parquet, CSV/TSV (``sep``) or text lines (a single string column)."""

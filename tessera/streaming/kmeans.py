@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.points import nearest, train_point
+from tessera.sources.tables import stream_table
 
 HISTORY_SCHEMA = "hour timestamp, cluster int, income double, age double, weight double"
 
@@ -135,9 +136,11 @@ def kmeans_batch_writer(state_dir: str, k: int = 5, decay: float = 1.0, in_task_
 
 def run_streaming_kmeans(spark: SparkSession, source_dir: str, file_glob: str, checkpoint: str, state_dir: str,
                          k: int = 5, decay: float = 1.0) -> DataFrame:
-    """Consume the training feed and return the centre history ``(hour, cluster, income, age, weight)``."""
-    stream = (spark.readStream.schema("arrived_at timestamp, feed string, line string")
-              .option("pathGlobFilter", file_glob).option("maxFilesPerTrigger", 1).parquet(source_dir))
+    """Consume the training feed and return the centre history ``(hour, cluster, income, age, weight)``.
+
+    All files that wait form one micro-batch, so an hour spread over several of them is one update.
+    """
+    stream = stream_table(spark, source_dir, file_glob, "arrived_at timestamp, feed string, line string")
     q = (stream.where(F.col("feed") == "train").writeStream.option("checkpointLocation", checkpoint)
          .foreachBatch(kmeans_batch_writer(state_dir, k, decay)).trigger(availableNow=True).start())
     q.awaitTermination()

@@ -6,19 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.logs import status_of
+from tessera.sources.tables import stream_table
 from tessera.streaming.sinks import latest_snapshot, snapshot_writer
 
 LINE_SCHEMA = "file_name string, line_no bigint, arrived_at timestamp, line string"
 
 
-def stream_status_counts(lines: DataFrame, dedupe_delay: str = "1 hour") -> DataFrame:
+def stream_status_counts(lines: DataFrame) -> DataFrame:
     """``(status, n)`` over a stream of lines, counting each ``(file_name, line_no)`` once.
 
-    Copies of a line are whole-row copies (same arrival time), so de-duplication state is
-    kept only until the arrival watermark passes ``dedupe_delay``.
+    Every key stays in the de-duplication state, so lines count however late their file lands.
     """
-    one = (lines.withWatermark("arrived_at", dedupe_delay)
-           .dropDuplicates(["file_name", "line_no", "arrived_at"]))
+    one = lines.dropDuplicates(["file_name", "line_no"])
     return one.groupBy(status_of(F.col("line")).alias("status")).agg(F.count(F.lit(1)).alias("n"))
 
 
@@ -28,10 +27,7 @@ def run_status_counts(spark: SparkSession, source_dir: str, file_glob: str, chec
 
     Restarting with the same ``checkpoint`` resumes after the last committed batch.
     """
-    stream = (spark.readStream.schema(LINE_SCHEMA)
-              .option("pathGlobFilter", file_glob)
-              .option("maxFilesPerTrigger", files_per_batch)
-              .parquet(source_dir))
+    stream = stream_table(spark, source_dir, file_glob, LINE_SCHEMA, files_per_batch)
     query = (stream_status_counts(stream).writeStream
              .outputMode("complete")
              .option("checkpointLocation", checkpoint)
