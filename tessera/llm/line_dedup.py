@@ -51,13 +51,16 @@ def remove_boilerplate(docs: DataFrame, min_sites: int = MIN_SITES, id_col: str
                 F.explode(F.array_distinct(_line_hashes(F.col(text_col)))).alias("line")).where("line is not null").select(
         "doc", F.when(F.col("known"), F.col("hash")).alias("site"), "line").write.parquet(path)
     lines = spark.read.parquet(path)
+    cut_col = "cut"
+    while cut_col in docs.columns:
+        cut_col += "_"
     cut = (lines.join(spread_lines(lines, min_sites), "line").where(~F.col("doc").eqNullSafe(F.col("first_doc")))
-           .groupBy("doc").agg(F.collect_set("line").alias("cut")))
+           .groupBy("doc").agg(F.collect_set("line").alias(cut_col)))
     joined = docs.select(F.struct(*[F.col(c) for c in docs.columns]).alias("row"), key.alias("doc")).alias("d").join(
-        cut.alias("c"), F.col("d.doc").eqNullSafe(F.col("c.doc")), "left").select("row", "cut")
-    kept = F.filter(F.split(F.col("row")[text_col], "\n"), lambda line: (F.trim(line) == "") | ~F.array_contains("cut", F.xxhash64(line)))
-    text = F.when(F.col("cut").isNull(), F.col("row")[text_col]).otherwise(F.array_join(kept, "\n"))
-    removed = F.when(F.col("cut").isNull(), 0).otherwise(F.size(F.split(F.col("row")[text_col], "\n")) - F.size(kept))
+        cut.alias("c"), F.col("d.doc").eqNullSafe(F.col("c.doc")), "left").select("row", cut_col)
+    kept = F.filter(F.split(F.col("row")[text_col], "\n"), lambda line: (F.trim(line) == "") | ~F.array_contains(cut_col, F.xxhash64(line)))
+    text = F.when(F.col(cut_col).isNull(), F.col("row")[text_col]).otherwise(F.array_join(kept, "\n"))
+    removed = F.when(F.col(cut_col).isNull(), 0).otherwise(F.size(F.split(F.col("row")[text_col], "\n")) - F.size(kept))
     return joined.select(*[text.alias(c) if c == text_col else F.col("row")[c].alias(c) for c in docs.columns],
                          removed.cast("bigint").alias("lines_removed"))
 
