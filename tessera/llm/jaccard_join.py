@@ -98,21 +98,23 @@ def _emit_segments(n_parts: int):
         seen = set()
         for batch in batches:
             data, offsets = flat_text(batch.column("text"))
-            out = []
-            for lo, hi in text_slices(offsets, 1 << 20):
-                elements, cuts = shingle_sets(data[offsets[lo]:offsets[hi]], offsets[lo:hi + 1] - offsets[lo])
-                ids = set_ids(elements, cuts)
-                fresh = np.array([i not in seen and not seen.add(i) for i in ids.tolist()], bool)
-                elements = elements[np.repeat(fresh, np.diff(cuts))]
-                cuts = np.concatenate([[0], np.cumsum(np.diff(cuts)[fresh])])
-                out += list(segment_keys(elements, cuts, ids[fresh]))
-            if not out:
-                continue
-            keys, owners, listed, quotas = (np.concatenate([o[k] for o in out]) for k in range(4))
-            rows = [*spread_by_key(keys, n_parts, keys, owners),
-                    *((n_parts + p, q, o) for p, o, q in spread_by_key(listed >> np.uint64(1), n_parts, listed, quotas.astype(np.uint64)))]
-            yield pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], t) for k, t in enumerate((pa.int64(), pa.binary(), pa.binary()))],
-                                             names=["part", "keys", "owners"])
+            for begin, end in text_slices(offsets, 6 << 20):  # bounds the keys held at once
+                out = []
+                for lo, hi in text_slices(offsets[begin:end + 1], 1 << 20):
+                    lo, hi = lo + begin, hi + begin
+                    elements, cuts = shingle_sets(data[offsets[lo]:offsets[hi]], offsets[lo:hi + 1] - offsets[lo])
+                    ids = set_ids(elements, cuts)
+                    fresh = np.array([i not in seen and not seen.add(i) for i in ids.tolist()], bool)
+                    elements = elements[np.repeat(fresh, np.diff(cuts))]
+                    cuts = np.concatenate([[0], np.cumsum(np.diff(cuts)[fresh])])
+                    out += list(segment_keys(elements, cuts, ids[fresh]))
+                if not out:
+                    continue
+                keys, owners, listed, quotas = (np.concatenate([o[k] for o in out]) for k in range(4))
+                rows = [*spread_by_key(keys, n_parts, keys, owners),
+                        *((n_parts + p, q, o) for p, o, q in spread_by_key(listed >> np.uint64(1), n_parts, listed, quotas.astype(np.uint64)))]
+                yield pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], t) for k, t in enumerate((pa.int64(), pa.binary(), pa.binary()))],
+                                                 names=["part", "keys", "owners"])
     return run
 
 

@@ -119,20 +119,20 @@ def _emit_contexts(bitmap: np.ndarray, n_parts: int):
         for batch in batches:
             data, offsets = flat_text(batch.column("text"))
             groups = batch.column("text_group").to_numpy(zero_copy_only=False)
-            rows, seen = [], set()
             for lo, hi in text_slices(offsets, 1 << 20):
+                rows = {}
                 part, piece = offsets[lo:hi + 1] - offsets[lo], data[offsets[lo]:offsets[hi]]
                 at, begin, end, context, left, right = find_anchors(piece, part)
                 group = groups[lo:hi][np.searchsorted(part, at, "right") - 1]
                 for keys in (left, right):
                     for i in np.flatnonzero((keys > 0) & in_bitmap(bitmap, mix(keys ^ context))):
                         row = (int(keys[i] % np.uint64(n_parts)), int(context[i].view(np.int64)), int(group[i]))
-                        if row not in seen:
-                            seen.add(row)
-                            rows.append((*row, int(at[i] - begin[i]), piece[begin[i]:end[i]].tobytes()))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([r[k] for r in rows], t) for k, t in enumerate((pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.binary()))],
-                names=["part", "context", "text_group", "before", "bytes"])
+                        if row not in rows:
+                            rows[row] = (*row, int(at[i] - begin[i]), piece[begin[i]:end[i]].tobytes())
+                rows = list(rows.values())
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([r[k] for r in rows], t) for k, t in enumerate((pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.binary()))],
+                    names=["part", "context", "text_group", "before", "bytes"])
     return run
 
 
