@@ -6,7 +6,9 @@ element spoils at most one segment, similar sets agree on many whole segments.
 that shares too few segments with anybody therefore has no partner and drops out at once.
 The others look for partners through their cheapest segments only: as many as guarantee that
 one of them is unspoiled, taken in order of how many documents share them.  Candidates are
-verified on the whole sets.
+verified on the whole sets.  Large groups of near copies grow together by a few turns of one
+candidate per set.  Sets that still share a segment with another group are then compared by single
+elements, the finest segments, and all pairs that these leave are tried.
 
 Segment keys travel in packed arrays, one row per task and key range, so hundreds of keys per
 document cost little more than their bytes.  Equal sets are joined first and count once.
@@ -26,7 +28,10 @@ from tessera.sources.tables import read_table
 
 NEED, OF = 75, 100
 SHINGLE = 5
+KEYS = "part bigint, keys binary, owners binary"
 SMALL = 64
+#: Turns in which each set tries one candidate only, before all pairs that are left.
+STARS = 2
 FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F], np.uint64)
 #: Smallest size of each band; sets that are similar lie in the same or in neighbouring bands.
 BANDS = np.unique(np.ceil((OF / NEED) ** np.arange(110)).astype(np.int64))
@@ -93,6 +98,41 @@ def segment_keys(elements: np.ndarray, offsets: np.ndarray, ids: np.ndarray):
         yield keys, ids[rows[cuts]] | np.uint64(below), ids[members] | np.uint64(below), np.maximum(quota, 0)
 
 
+def element_keys(elements: np.ndarray, offsets: np.ndarray, ids: np.ndarray):
+    """As ``segment_keys`` with every element as its own segment, so that only the owner's missing elements count as spoiled."""
+    sizes = np.diff(offsets)
+    band = np.searchsorted(BANDS, sizes, "right") - 1
+    for below in (0, 1):
+        space = band - below
+        chosen = (sizes > 0) & (space >= 0)
+        if below:
+            chosen &= NEED * sizes <= OF * (BANDS[np.clip(space + 1, 0, len(BANDS) - 1)] - 1)
+        partner = np.maximum(-(-sizes * NEED // OF), BANDS[np.maximum(space, 0)])
+        quota = -(-NEED * (sizes + partner) // (NEED + OF))
+        taken = np.repeat(chosen, sizes)
+        yield (mix(elements + np.repeat(space, sizes).astype(np.uint64) * FACTORS[1])[taken], np.repeat(ids, sizes)[taken] | np.uint64(below),
+               ids[chosen] | np.uint64(below), quota[chosen])
+
+
+def _packed(found: list, n_parts: int) -> pa.RecordBatch:
+    """Keys with their owners by key range, then quotas with theirs by owner range."""
+    keys, owners, listed, quotas = (np.concatenate([f[k] for f in found]) for k in range(4))
+    rows = [*spread_by_key(keys, n_parts, keys, owners),
+            *((n_parts + p, q, o) for p, o, q in spread_by_key(listed >> np.uint64(1), n_parts, listed, quotas.astype(np.uint64)))]
+    return pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], t) for k, t in enumerate((pa.int64(), pa.binary(), pa.binary()))],
+                                      names=["part", "keys", "owners"])
+
+
+def _emit_elements(n_parts: int):
+    def run(batches):
+        for batch in batches:
+            data, cuts = flat_text(batch.column("members"))
+            ids = batch.column("set_id").to_numpy(zero_copy_only=False).view(np.uint64)
+            for lo, hi in text_slices(cuts, 16 << 20):
+                yield _packed(list(element_keys(data[cuts[lo]:cuts[hi]].view(np.uint64), (cuts[lo:hi + 1] - cuts[lo]) // 8, ids[lo:hi])), n_parts)
+    return run
+
+
 def _emit_segments(n_parts: int):
     def run(batches):
         seen = set()
@@ -110,16 +150,15 @@ def _emit_segments(n_parts: int):
                     out += list(segment_keys(elements, cuts, ids[fresh]))
                 if not out:
                     continue
-                keys, owners, listed, quotas = (np.concatenate([o[k] for o in out]) for k in range(4))
-                rows = [*spread_by_key(keys, n_parts, keys, owners),
-                        *((n_parts + p, q, o) for p, o, q in spread_by_key(listed >> np.uint64(1), n_parts, listed, quotas.astype(np.uint64)))]
-                yield pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], t) for k, t in enumerate((pa.int64(), pa.binary(), pa.binary()))],
-                                                 names=["part", "keys", "owners"])
+                yield _packed(out, n_parts)
     return run
 
 
 def _share(n_parts: int):
-    """Per key range: the keys that several sets share, sent on by owner with their number of sharers."""
+    """Per key range: the keys that several sets share, sent on by owner with their number of sharers.
+
+    Keys that only sets of the band above share don't count: these sets meet in their own band.
+    """
     names = ["part", "owners", "keys", "sharers"]
 
     def run(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
@@ -134,14 +173,18 @@ def _share(n_parts: int):
             keys, owners, new_key = keys[distinct], owners[distinct], new_key[distinct]
             cuts = np.flatnonzero(new_key)
             sharers = np.repeat(np.diff(np.append(cuts, len(keys))), np.diff(np.append(cuts, len(keys))))
-            shared = sharers > 1
+            own = np.add.reduceat(owners & np.uint64(1) == 0, cuts, dtype=np.int64) if len(cuts) else cuts
+            shared = (sharers > 1) & np.repeat(own > 0, np.diff(np.append(cuts, len(keys))))
             rows = list(spread_by_key(owners[shared] >> np.uint64(1), n_parts, owners[shared], keys[shared], sharers[shared]))
         return pa.table([pa.array([r[k] for r in rows], t) for k, t in enumerate((pa.int64(), *[pa.binary()] * 3))], names=names)
     return run
 
 
 def _allocate(table: pa.Table) -> pa.Table:
-    """Sets that meet their quota of shared segments, with the cheapest segments that must hold a partner marked."""
+    """The cheapest segments, one of which any partner must share, of the sets that meet their quota of shared segments.
+
+    Both sets of a similar pair keep the first segment they share in the common order.
+    """
     owners, keys = join_bytes(table.column("owners"), np.uint64), join_bytes(table.column("keys"), np.uint64)
     sharers = join_bytes(table.column("sharers"), np.int64)
     order = np.lexsort((keys, sharers * (keys != 0), owners))
@@ -152,10 +195,9 @@ def _allocate(table: pa.Table) -> pa.Table:
     heads = np.add.reduceat((keys == 0).astype(np.int64), cuts) if len(cuts) else sizes
     rank = np.arange(len(owners)) - np.repeat(cuts + heads, sizes)
     shared = sizes - heads
-    keep = (keys != 0) & np.repeat((shared >= quotas) & (shared > 0), sizes)
-    probes = rank <= np.repeat(shared - quotas, sizes)
-    return pa.table([pa.array((owners[keep] & ~np.uint64(1)).view(np.int64)), pa.array(keys[keep].view(np.int64)), pa.array(probes[keep])],
-                    names=["set_id", "key", "probe"])
+    keep = (keys != 0) & np.repeat((shared >= quotas) & (shared > 0), sizes) & (rank <= np.repeat(shared - quotas, sizes))
+    return pa.table([pa.array((owners[keep] & ~np.uint64(1)).view(np.int64)), pa.array(keys[keep].view(np.int64)),
+                     pa.array((owners[keep] & np.uint64(1)).astype(bool))], names=["set_id", "key", "below"])
 
 
 def _describe_sets(bitmap: np.ndarray):
@@ -197,6 +239,35 @@ def verified_links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
             .select("src", "dst", "members_a", "members_b").mapInArrow(_similar, "src bigint, dst bigint"))
 
 
+def _cheapest_keys(keys: DataFrame, n_parts: int) -> DataFrame:
+    """``(set_id, key, below)`` entries through which every similar pair meets."""
+    return (keys.groupBy("part").applyInArrow(_share(n_parts), "part bigint, owners binary, keys binary, sharers binary")
+            .groupBy("part").applyInArrow(_allocate, "set_id bigint, key bigint, below boolean"))
+
+
+def _unsettled(entries: DataFrame) -> DataFrame:
+    """The entries of keys that more than one component still shares."""
+    mixed = entries.groupBy("key").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a <> b").select("key")
+    return entries.join(mixed, "key")
+
+
+def _star_pairs(entries: DataFrame, turn: int) -> DataFrame:
+    """One candidate per set: of its keys' centres in other components, the one met most often.
+
+    All keys choose their centre by the same random order of the sets, a new one each turn.
+    """
+    centres = entries.groupBy("key").agg(F.min(F.struct(F.xxhash64("set_id", F.lit(turn)).alias("rank"), "set_id", "component")).alias("centre"))
+    return (entries.join(centres, "key").where("component <> centre.component")
+            .groupBy(F.col("set_id").alias("src"), F.col("centre.set_id").alias("centre")).agg(F.count("key").alias("n"))
+            .groupBy("src").agg(F.max_by("centre", F.struct("n", "centre")).alias("dst")))
+
+
+def _all_pairs(entries: DataFrame) -> DataFrame:
+    """Every pair of sets from different components that share a key, unless both belong to the band above."""
+    return (entries.alias("x").join(entries.alias("y"), "key").where("x.component < y.component and not (x.below and y.below)")
+            .select(F.col("x.set_id").alias("src"), F.col("y.set_id").alias("dst")).distinct())
+
+
 def link_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", part_bytes: int = 16 << 20) -> DataFrame:
     """``(doc_id, n_shingles, component_id)`` for every row.
 
@@ -209,9 +280,7 @@ def link_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     n_parts = group_count(rows, "text", part_bytes)
     base = scratch_path(spark, "similar_sets")
-    shared = (rows.select("text").mapInArrow(_emit_segments(n_parts), "part bigint, keys binary, owners binary").groupBy("part")
-              .applyInArrow(_share(n_parts), "part bigint, owners binary, keys binary, sharers binary"))
-    shared.groupBy("part").applyInArrow(_allocate, "set_id bigint, key bigint, probe boolean").write.parquet(f"{base}/entries")
+    _cheapest_keys(rows.select("text").mapInArrow(_emit_segments(n_parts), KEYS), n_parts).write.parquet(f"{base}/entries")
     entries = spark.read.parquet(f"{base}/entries")
 
     id_type = rows.schema["doc_id"].dataType.simpleString()
@@ -220,24 +289,19 @@ def link_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     described = spark.read.parquet(f"{base}/sets")
     sets = described.where("members is not null").groupBy("set_id").agg(F.first("members").alias("members"))
 
-    open_keys = entries.groupBy("key").agg(F.min("set_id").alias("least"), F.max("set_id").alias("most"), F.max("probe").alias("probe")).where(
-        "probe and least <> most")
-    stars = (entries.join(open_keys, "key").where("set_id <> least").groupBy("set_id", "least").agg(F.count("key").alias("n"))
-             .groupBy("set_id").agg(F.max_by("least", F.struct("n", "least")).alias("dst")).select(F.col("set_id").alias("src"), "dst"))
-    verified_links(stars, sets).write.parquet(f"{base}/links/round=0")
-    links = spark.read.parquet(f"{base}/links").select("src", "dst")
-    labels = connected_components(entries.select(F.col("set_id").alias("id")), links)
-
-    labels.write.parquet(f"{base}/labels")
-    labels = spark.read.parquet(f"{base}/labels").withColumnsRenamed({"id": "set_id"})
-    split = (entries.join(labels, "set_id").groupBy("key", "component", "set_id").agg(F.max("probe").alias("probe")))
-    mixed = split.groupBy("key").agg(F.min("component").alias("a"), F.max("component").alias("b"), F.max("probe").alias("p")).where("p and a <> b").select("key")
-    left = split.join(mixed, "key")
-    rest = (left.alias("x").join(left.alias("y"), "key").where("x.component < y.component and (x.probe or y.probe)")
-            .select(F.col("x.set_id").alias("src"), F.col("y.set_id").alias("dst")).distinct())
-    verified_links(rest, sets).write.parquet(f"{base}/links/round=1")
-    links = spark.read.parquet(f"{base}/links").select("src", "dst")
-    groups = connected_components(links.select(F.col("src").alias("id")).union(links.select("dst")), links)
+    nodes = entries.select(F.col("set_id").alias("id")).distinct()
+    left = entries.withColumn("component", F.col("set_id"))
+    for turn in range(STARS):
+        verified_links(_star_pairs(left, turn), sets).write.parquet(f"{base}/links/turn={turn}")
+        groups = connected_components(nodes, spark.read.parquet(f"{base}/links").select("src", "dst")).withColumnRenamed("id", "set_id")
+        _unsettled(left.drop("component").join(groups, "set_id")).write.parquet(f"{base}/left/turn={turn}")
+        left = spark.read.parquet(f"{base}/left/turn={turn}")
+
+    open_sets = sets.join(left.select("set_id").distinct(), "set_id", "left_semi")
+    _cheapest_keys(open_sets.mapInArrow(_emit_elements(n_parts), KEYS), n_parts).write.parquet(f"{base}/elements")
+    left = _unsettled(spark.read.parquet(f"{base}/elements").join(left.select("set_id", "component").distinct(), "set_id"))
+    verified_links(_all_pairs(left), sets).write.parquet(f"{base}/links/turn={STARS}")
+    groups = connected_components(nodes, spark.read.parquet(f"{base}/links").select("src", "dst"))
 
     known = described.select("doc_id", "set_id", "n_shingles").join(groups.withColumnRenamed("id", "set_id"), "set_id", "left").withColumn(
         "group", F.coalesce("component", "set_id"))
