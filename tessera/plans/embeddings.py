@@ -197,6 +197,32 @@ def gaussian_naive_bayes(spark: SparkSession, base_dir: str, smoothing: float =
     return best.select("vec_id", F.col("true").alias("label"), (-F.col("b.nl")).cast("int").alias("prediction"))
 
 
+def bernoulli_naive_bayes(spark: SparkSession, base_dir: str, threshold: float = 0.0) -> DataFrame:
+    """Label of each test embedding from which of its values lie above ``threshold``.
+
+    The model is one array of log odds per label; each test row meets it in one expression.
+    Rows without a label or without all values are left out.  Scores within 1e-9 tie, and the
+    lower label wins.
+    """
+    rows = split(_emb(spark, base_dir).where("label is not null and size(embedding) = 64 and not exists(embedding, v -> v is null)"))
+    bits = rows.select("vec_id", "label", "is_train", F.transform("embedding", lambda v: (v > threshold).cast("int")).alias("bits"))
+    ones = [F.sum(F.col("bits")[d]).alias(f"d{d}") for d in range(DIM)]
+    counts = bits.where("is_train").groupBy("label").agg(F.count(F.lit(1)).alias("n"), *ones).orderBy("label").collect()
+    total = sum(r.n for r in counts)
+    scores = []
+    for r in counts:
+        p = (np.array(r[2:], float) + 1) / (r.n + 2)
+        base = math.log(r.n / total) + float(np.log1p(-p).sum())
+        odds = F.lit([float(x) for x in np.log(p) - np.log1p(-p)])
+        score = F.aggregate(F.zip_with("bits", odds, lambda b, w: b * w), F.lit(base), lambda a, x: a + x)
+        scores.append(F.struct(F.lit(r.label).cast("int").alias("label"), score.alias("score")))
+    if not scores:
+        return bits.where("false").selectExpr("vec_id", "label", "label as prediction", "double(null) as score")
+    scored = bits.where("not is_train").select("vec_id", "label", F.array(*scores).alias("scores")).withColumn("score", F.array_max("scores.score"))
+    best = F.filter("scores", lambda s: s.score >= F.col("score") - 1e-9)
+    return scored.select("vec_id", "label", best[0].label.alias("prediction"), "score")
+
+
 def knn_classifier(spark: SparkSession, base_dir: str, k: int = 3, block_rows: int = 1024) -> DataFrame:
     """Exact k nearest training rows in 64-d, by blocks of training rows.
 

@@ -7,7 +7,7 @@ lines, and per-host counts are then partially aggregated before their shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.logs import parse_log_line
@@ -50,11 +50,27 @@ def top_hosts(spark: SparkSession, base_dir: str, n: int = 10) -> DataFrame:
     recs = parse_access_log(spark, base_dir)
     counts = recs.groupBy("host").agg(F.count(F.lit(1)).alias("requests"))
     top = counts.orderBy(F.col("requests").desc(), F.col("host")).limit(n)
-    from pyspark.sql import Window
     return top.select(F.row_number().over(Window.orderBy(F.col("requests").desc(), F.col("host"))).cast("int").alias("rank"),
                       "host", "requests")
 
 
+def visitor_sessions(spark: SparkSession, base_dir: str, gap_minutes: int = 30) -> DataFrame:
+    """One row per visit: a host's requests with no pause of more than ``gap_minutes`` between them.
+
+    Requests are summed per host and second first, so a busy host orders its distinct seconds
+    and not its lines.
+    """
+    seconds = parse_access_log(spark, base_dir).groupBy("host", "ts").agg(
+        F.count(F.lit(1)).alias("requests"), F.sum(F.coalesce("content_size", F.lit(0))).alias("bytes"),
+        F.count(F.when(F.col("status") >= 400, 1)).alias("failed"))
+    by_time = Window.partitionBy("host").orderBy("ts")
+    starts = F.coalesce(F.col("ts") > F.lag("ts").over(by_time) + F.make_dt_interval(mins=F.lit(gap_minutes)), F.lit(True))
+    visits = seconds.withColumn("starts", starts.cast("long")).withColumn("visit", F.sum("starts").over(by_time))
+    return visits.groupBy("host", "visit").agg(
+        F.min("ts").alias("started"), F.max("ts").alias("ended"), F.sum("requests").alias("requests"),
+        F.sum("bytes").cast("long").alias("bytes"), F.sum("failed").alias("failed")).drop("visit")
+
+
 def status_counts_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """Run the folder-watching status counter over the table and return its final table."""
     from tessera.session import scratch_path
