@@ -7,7 +7,7 @@ that shares too few segments with anybody therefore has no partner and drops out
 The others look for partners through their cheapest segments only: as many as guarantee that
 one of them is unspoiled, taken in order of how many documents share them.  Candidates are
 verified on the whole sets.  Large groups of near copies grow together by a few turns of one
-candidate per set.  Sets that still share a segment with another group are then compared by single
+candidate per set, first the most typical one of its neighbours.  Sets that still share a segment with another group are then compared by single
 elements, the finest segments, and all pairs that these leave are tried.
 
 Segment keys travel in packed arrays, one row per task and key range, so hundreds of keys per
@@ -32,6 +32,8 @@ KEYS = "part bigint, keys binary, owners binary"
 SMALL = 64
 #: Turns in which each set tries one candidate only, before all pairs that are left.
 STARS = 2
+#: Keys that each entry carries to tell whether a pair has met before; more repeats pass with fewer.
+HEAD = 16
 FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F], np.uint64)
 #: Smallest size of each band; sets that are similar lie in the same or in neighbouring bands.
 BANDS = np.unique(np.ceil((OF / NEED) ** np.arange(110)).astype(np.int64))
@@ -183,7 +185,8 @@ def _share(n_parts: int):
 def _allocate(table: pa.Table) -> pa.Table:
     """The cheapest segments, one of which any partner must share, of the sets that meet their quota of shared segments.
 
-    Both sets of a similar pair keep the first segment they share in the common order.
+    Both sets of a similar pair keep the first segment they share in the common order.  A set's
+    weight is the number of times that others share its segments: large at the centre of a group.
     """
     owners, keys = join_bytes(table.column("owners"), np.uint64), join_bytes(table.column("keys"), np.uint64)
     sharers = join_bytes(table.column("sharers"), np.int64)
@@ -193,11 +196,13 @@ def _allocate(table: pa.Table) -> pa.Table:
     sizes = np.diff(np.append(cuts, len(owners)))
     quotas = np.maximum.reduceat(np.where(keys == 0, sharers, 0), cuts) if len(cuts) else sizes
     heads = np.add.reduceat((keys == 0).astype(np.int64), cuts) if len(cuts) else sizes
+    weights = np.add.reduceat(np.where(keys != 0, sharers, 0), cuts) if len(cuts) else sizes
     rank = np.arange(len(owners)) - np.repeat(cuts + heads, sizes)
     shared = sizes - heads
     keep = (keys != 0) & np.repeat((shared >= quotas) & (shared > 0), sizes) & (rank <= np.repeat(shared - quotas, sizes))
     return pa.table([pa.array((owners[keep] & ~np.uint64(1)).view(np.int64)), pa.array(keys[keep].view(np.int64)),
-                     pa.array((owners[keep] & np.uint64(1)).astype(bool))], names=["set_id", "key", "below"])
+                     pa.array((owners[keep] & np.uint64(1)).astype(bool)), pa.array(np.repeat(weights, sizes)[keep])],
+                    names=["set_id", "key", "below", "weight"])
 
 
 def _describe_sets(bitmap: np.ndarray):
@@ -240,9 +245,9 @@ def verified_links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 def _cheapest_keys(keys: DataFrame, n_parts: int) -> DataFrame:
-    """``(set_id, key, below)`` entries through which every similar pair meets."""
+    """``(set_id, key, below, weight)`` entries through which every similar pair meets."""
     return (keys.groupBy("part").applyInArrow(_share(n_parts), "part bigint, owners binary, keys binary, sharers binary")
-            .groupBy("part").applyInArrow(_allocate, "set_id bigint, key bigint, below boolean"))
+            .groupBy("part").applyInArrow(_allocate, "set_id bigint, key bigint, below boolean, weight bigint"))
 
 
 def _unsettled(entries: DataFrame) -> DataFrame:
@@ -254,17 +259,26 @@ def _unsettled(entries: DataFrame) -> DataFrame:
 def _star_pairs(entries: DataFrame, turn: int) -> DataFrame:
     """One candidate per set: of its keys' centres in other components, the one met most often.
 
-    All keys choose their centre by the same random order of the sets, a new one each turn.
+    In the first turn a key's centre is its set of the largest weight, which most sets of a group
+    resemble.  Later all keys choose by the same random order of the sets, a new one each turn.
     """
-    centres = entries.groupBy("key").agg(F.min(F.struct(F.xxhash64("set_id", F.lit(turn)).alias("rank"), "set_id", "component")).alias("centre"))
+    rank = F.xxhash64("set_id", F.lit(turn)) if turn else -F.col("weight")
+    centres = entries.groupBy("key").agg(F.min(F.struct(rank.alias("rank"), "set_id", "component")).alias("centre"))
     return (entries.join(centres, "key").where("component <> centre.component")
             .groupBy(F.col("set_id").alias("src"), F.col("centre.set_id").alias("centre")).agg(F.count("key").alias("n"))
             .groupBy("src").agg(F.max_by("centre", F.struct("n", "centre")).alias("dst")))
 
 
 def _all_pairs(entries: DataFrame) -> DataFrame:
-    """Every pair of sets from different components that share a key, unless both belong to the band above."""
+    """Every pair of sets from different components that share a key, unless both belong to the band above.
+
+    A pair that shares several keys meets at the least of them.  Each entry carries the first few
+    keys of its set to see that; repeats beyond these are removed afterwards.
+    """
+    heads = entries.groupBy("set_id", "below").agg(F.slice(F.sort_array(F.collect_set("key")), 1, HEAD).alias("head"))
+    entries = entries.join(heads, ["set_id", "below"])
     return (entries.alias("x").join(entries.alias("y"), "key").where("x.component < y.component and not (x.below and y.below)")
+            .where("coalesce(array_min(array_intersect(x.head, y.head)) >= key, true)")
             .select(F.col("x.set_id").alias("src"), F.col("y.set_id").alias("dst")).distinct())
 
 

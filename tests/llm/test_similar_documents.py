@@ -1,6 +1,7 @@
 """Near-duplicate groups and repeated passages against brute force."""
 
 import hashlib
+import random
 from collections import Counter
 
 import numpy as np
@@ -14,8 +15,8 @@ def shingles(text):
     return {tuple(words[i:i + 5]) for i in range(len(words) - 4)} if len(words) >= 5 else ({tuple(words)} if words else set())
 
 
-def test_groups_equal_all_pairs(odd_docs):
-    rows = odd_docs.select("doc_id", "text").collect()
+def expected_groups(rows):
+    """``(doc_id, set size, component)`` by comparing all pairs."""
     sets = [shingles(r.text) for r in rows]
     group = list(range(len(rows)))
     for _ in rows:
@@ -24,10 +25,30 @@ def test_groups_equal_all_pairs(odd_docs):
                 if a and b and 100 * len(a & b) >= 75 * len(a | b):
                     group[i] = group[j] = min(group[i], group[j])
     least = {g: min((r.doc_id for r, h in zip(rows, group) if h == g and r.doc_id is not None), default=None) for g in group}
-    want = Counter((r.doc_id, len(s), least[g] if s else r.doc_id) for r, s, g in zip(rows, sets, group))
+    return Counter((r.doc_id, len(s), least[g] if s else r.doc_id) for r, s, g in zip(rows, sets, group))
+
+
+def test_groups_equal_all_pairs(odd_docs):
+    want = expected_groups(odd_docs.select("doc_id", "text").collect())
     assert Counter(tuple(r) for r in link_documents(odd_docs).collect()) == want
 
 
+def test_near_copies_around_the_limit(spark):
+    """Edited copies of one text, of several lengths: some link to many others, some to none."""
+    rng = random.Random(3)
+    base = [f"w{k}" for k in range(150)]
+    rows = []
+    for i in range(120):
+        words = base[:rng.choice([110, 130, 150])]
+        for _ in range(rng.randint(0, 7)):
+            words[rng.randrange(len(words))] = f"edit{rng.random()}"
+        rows.append((i, " ".join(words)))
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string").repartition(3)
+    want = expected_groups(docs.collect())
+    assert 1 < len({component for _, _, component in want}) < len(rows)
+    assert Counter(tuple(r) for r in link_documents(docs).collect()) == want
+
+
 def test_repeats_equal_window_counts(odd_docs):
     texts = [(r.doc_id, (r.text or "").encode()) for r in odd_docs.select("doc_id", "text").collect()]
     seen = Counter(t[i:i + WINDOW] for _, t in texts for i in range(len(t) - WINDOW + 1))
