@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from tessera.session import scratch_path
 from tessera.sources.tables import read_table
 
-MIN_SITES = 10
+#: A line in 20 documents reaches this many sites even where one site holds a third of all documents.
+MIN_SITES = 5
 
 
 def _line_hashes(text):

@@ -33,6 +33,18 @@ def test_boilerplate_goes_from_all_but_the_first_document(spark, no_docs):
     assert remove_boilerplate(no_docs).count() == 0
 
 
+def test_passages_in_twenty_documents_go_where_one_site_holds_a_third(spark):
+    rng = random.Random(5)
+    held = [[f"own line {i}"] for i in range(600)]
+    for p in range(40):
+        for i in rng.sample(range(600), 20):
+            held[i].append(f"passage {p}")
+    rows = [(i, "\n".join(lines), f"site{0 if i % 3 == 0 else rng.randint(1, 19)}") for i, lines in enumerate(held)]
+    got = remove_boilerplate(spark.createDataFrame(rows, "doc_id bigint, text string, source string")).collect()
+    left = sorted(line for r in got for line in r.text.split("\n") if line.startswith("passage"))
+    assert left == sorted(f"passage {p}" for p in range(40)) and sum(r.lines_removed for r in got) == 40 * 19
+
+
 @pytest.mark.parametrize("edits", [0, 3])
 def test_leaks_are_found_with_small_edits(spark, odd_docs, no_docs, edits):
     rng = random.Random(edits)
