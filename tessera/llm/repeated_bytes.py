@@ -11,7 +11,9 @@ strings have equal anchors.  The text around an anchor is its context.
   suffix that shares ``WINDOW`` bytes with a neighbour starts a repeated string.
 
 Sorting touches only contexts with an equal neighbourhood, in key ranges of bounded size that
-Spark spreads and sorts, so no task holds the corpus.
+Spark spreads and sorts, so no task holds the corpus.  Where very many different contexts share
+a half, as around a passage that stands in many texts, Spark counts their strings of ``WINDOW``
+bytes instead, which adds up before the shuffle.
 """
 
 from __future__ import annotations
@@ -69,6 +71,27 @@ def find_anchors(data: np.ndarray, offsets: np.ndarray):
     return at, begin, end, context, left, right
 
 
+def among(known: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Whether each value is in the sorted array ``known``."""
+    return known[np.minimum(np.searchsorted(known, values), len(known) - 1)] == values if len(known) else np.zeros(len(values), bool)
+
+
+def crowded_windows(data: np.ndarray, offsets: np.ndarray, anchors, crowded: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Start and hash of each string of ``WINDOW`` bytes that holds a crowded half, once per start."""
+    at, _, _, _, left, right = anchors
+    change = np.zeros(len(data) + 1, np.int32)
+    for keys, first, last in ((left, REACH, SIDE), (right, SIDE, 0)):
+        places = at[(keys > 0) & in_bitmap(crowded, keys)]
+        np.add.at(change, np.maximum(places - first, 0), 1)
+        np.add.at(change, places - last + 1, -1)
+    starts = np.flatnonzero(np.cumsum(change[:-1]) > 0)
+    starts = starts[starts + WINDOW <= offsets[np.searchsorted(offsets, starts, "right")]]
+    if len(starts) == 0:
+        return starts, np.empty(0, np.uint64)
+    sums, inverse = prefix_hashes(data)
+    return starts, mix((sums[starts + WINDOW] - sums[starts]) * inverse[starts])
+
+
 def _emit_keys(n_parts: int):
     def run(batches):
         for batch in batches:
@@ -87,6 +110,80 @@ def _emit_keys(n_parts: int):
     return run
 
 
+def _sample_keys(share: int):
+    """One in ``share`` of the keys with their contexts."""
+    def run(batches):
+        for batch in batches:
+            keys, contexts = join_bytes(batch.column("keys"), np.int64), join_bytes(batch.column("contexts"), np.int64)
+            picked = mix(contexts.view(np.uint64) + np.arange(len(keys), dtype=np.uint64)) % np.uint64(share) == 0
+            yield pa.RecordBatch.from_arrays([pa.array(keys[picked]), pa.array(contexts[picked])], names=["key", "context"])
+    return run
+
+
+def find_crowds(keys: DataFrame, crowd: int) -> tuple[np.ndarray, np.ndarray]:
+    """A bitmap of the keys that about ``crowd`` different contexts share, and the contexts that occur so often.
+
+    Both come from a sample.  It only decides how a key is handled, not what is found.
+    """
+    share = max(1, crowd // 128)
+    least = max(3, crowd // share)
+    sample = keys.mapInArrow(_sample_keys(share), "key bigint, context bigint")
+    crowded = key_bitmap(sample.distinct().groupBy("key").count().where(F.col("count") >= least), "key")
+    frequent = sample.groupBy("context").count().where(F.col("count") >= least).select("context").collect()
+    return crowded, np.sort(np.array([r[0] for r in frequent], np.int64).view(np.uint64))
+
+
+def _thin_keys(n_parts: int, crowded: np.ndarray, frequent: np.ndarray):
+    """The keys without crowded ones, and with frequent contexts once per batch."""
+    def run(batches):
+        for batch in batches:
+            keys, contexts = join_bytes(batch.column("keys"), np.uint64), join_bytes(batch.column("contexts"), np.uint64)
+            groups = join_bytes(batch.column("groups"), np.int32)
+            often = among(frequent, contexts)
+            kept = ~often
+            places = np.flatnonzero(often)
+            kept[places[np.unique(mix(keys[places] ^ contexts[places]), return_index=True)[1]]] = True
+            kept &= ~in_bitmap(crowded, keys)
+            rows = list(spread_by_key(keys[kept], n_parts, keys[kept], contexts[kept], groups[kept]))
+            yield pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], t) for k, t in enumerate((pa.int64(), *[pa.binary()] * 3))],
+                                             names=["part", "keys", "contexts", "groups"])
+    return run
+
+
+def _emit_windows(crowded: np.ndarray):
+    """Hashes of the strings around crowded halves, with their number in each text group."""
+    def run(batches):
+        for batch in batches:
+            data, offsets = flat_text(batch.column("text"))
+            groups = batch.column("text_group").to_numpy(zero_copy_only=False)
+            for lo, hi in text_slices(offsets, 1 << 20):
+                part, piece = offsets[lo:hi + 1] - offsets[lo], data[offsets[lo]:offsets[hi]]
+                starts, windows = crowded_windows(piece, part, find_anchors(piece, part), crowded)
+                group = groups[lo:hi][np.searchsorted(part, starts, "right") - 1]
+                order = np.lexsort((group, windows))
+                windows, group = windows[order], group[order]
+                heads = np.flatnonzero(np.concatenate([[True], (windows[1:] != windows[:-1]) | (group[1:] != group[:-1])])[:len(windows)])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(windows[heads].view(np.int64)), pa.array(group[heads].astype(np.int64)), pa.array(np.diff(np.append(heads, len(windows))))],
+                    names=["window", "text_group", "n"])
+    return run
+
+
+def _pack_windows(batches):
+    for batch in batches:
+        rows = list(spread_by_key(batch.column("text_group").to_numpy().astype(np.uint64), 1 << 31, batch.column("window").to_numpy()))
+        yield pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], t) for k, t in enumerate((pa.int64(), pa.binary()))],
+                                         names=["text_group", "windows"])
+
+
+def repeated_windows(rows: DataFrame, crowded: np.ndarray) -> DataFrame:
+    """Hashes of the strings around crowded halves that occur twice, for each text group that holds them."""
+    return (rows.select("text", "text_group").mapInArrow(_emit_windows(crowded), "window bigint, text_group bigint, n bigint")
+            .groupBy("window", "text_group").agg(F.sum("n").alias("n"))
+            .groupBy("window").agg(F.sum("n").alias("n"), F.collect_list("text_group").alias("text_groups")).where("n > 1")
+            .select(F.explode("text_groups").alias("text_group"), "window").mapInArrow(_pack_windows, "text_group bigint, windows binary"))
+
+
 def _classify(table: pa.Table) -> pa.Table:
     """Contexts that occur twice, for each text group that holds them, and those that share a key with another."""
     keys, contexts = join_bytes(table.column("keys"), np.uint64), join_bytes(table.column("contexts"), np.uint64)
@@ -113,8 +210,11 @@ def _unpack(batches):
         yield pa.RecordBatch.from_arrays([pa.array(join_bytes(batch.column("mixed"), np.int64))], names=["entry"])
 
 
-def _emit_contexts(bitmap: np.ndarray, n_parts: int):
-    """The bytes of contexts that must be compared, with their place around the anchor."""
+def _emit_contexts(bitmap: np.ndarray, n_parts: int, crowded: np.ndarray, frequent: np.ndarray):
+    """The bytes of contexts that must be compared, with their place around the anchor.
+
+    Frequent contexts go as a whole, so they only serve the others' comparison, in group -1.
+    """
     def run(batches):
         for batch in batches:
             data, offsets = flat_text(batch.column("text"))
@@ -123,9 +223,9 @@ def _emit_contexts(bitmap: np.ndarray, n_parts: int):
                 rows = {}
                 part, piece = offsets[lo:hi + 1] - offsets[lo], data[offsets[lo]:offsets[hi]]
                 at, begin, end, context, left, right = find_anchors(piece, part)
-                group = groups[lo:hi][np.searchsorted(part, at, "right") - 1]
+                group = np.where(among(frequent, context), -1, groups[lo:hi][np.searchsorted(part, at, "right") - 1])
                 for keys in (left, right):
-                    for i in np.flatnonzero((keys > 0) & in_bitmap(bitmap, mix(keys ^ context))):
+                    for i in np.flatnonzero((keys > 0) & ~in_bitmap(crowded, keys) & in_bitmap(bitmap, mix(keys ^ context))):
                         row = (int(keys[i] % np.uint64(n_parts)), int(context[i].view(np.int64)), int(group[i]))
                         if row not in rows:
                             rows[row] = (*row, int(at[i] - begin[i]), piece[begin[i]:end[i]].tobytes())
@@ -195,9 +295,10 @@ def _sort_contexts(table: pa.Table) -> pa.Table:
                      pa.array((end - shift)[picks].astype(np.int32))], names=["text_group", "context", "begin", "end"])
 
 
-def _cut(keep_text: bool):
+def _cut(keep_text: bool, crowded: np.ndarray, frequent: np.ndarray):
     def run(key: tuple[pa.Scalar, ...], docs: pa.Table, notes: pa.Table) -> pa.Table:
-        whole = np.unique(join_bytes(notes.column("whole").drop_null(), np.uint64))
+        whole = np.unique(np.concatenate([join_bytes(notes.column("whole").drop_null(), np.uint64), frequent]))
+        windows = np.unique(join_bytes(notes.column("windows").drop_null(), np.uint64))
         edges = notes.filter(pa.compute.is_valid(notes.column("context")))
         contexts = edges.column("context").to_numpy().view(np.uint64)
         order = np.argsort(contexts, kind="stable")
@@ -206,16 +307,21 @@ def _cut(keep_text: bool):
         rows = []
         for lo, hi in text_slices(offsets, 1 << 20):
             part, piece = offsets[lo:hi + 1] - offsets[lo], data[offsets[lo]:offsets[hi]]
-            _, begin, end, context, _, _ = find_anchors(piece, part)
+            anchors = find_anchors(piece, part)
+            _, begin, end, context, _, _ = anchors
             change = np.zeros(len(piece) + 1, np.int32)
-            place = np.minimum(np.searchsorted(whole, context), max(len(whole) - 1, 0))
-            full = whole[place] == context if len(whole) else np.zeros(len(context), bool)
+            full = among(whole, context)
             np.add.at(change, begin[full], 1)
             np.add.at(change, end[full], -1)
             left, right = np.searchsorted(contexts, context, "left"), np.searchsorted(contexts, context, "right")
             for i in np.flatnonzero(right > left):
                 np.add.at(change, begin[i] + begins[left[i]:right[i]], 1)
                 np.add.at(change, begin[i] + ends[left[i]:right[i]], -1)
+            if len(windows):
+                starts, hashes = crowded_windows(piece, part, anchors, crowded)
+                starts = starts[among(windows, hashes)]
+                change[starts] += 1
+                change[starts + WINDOW] -= 1
             removed = np.cumsum(change[:-1]) > 0
             for a, b in zip(part[:-1].tolist(), part[1:].tolist()):
                 gone = removed[a:b]
@@ -228,31 +334,46 @@ def _cut(keep_text: bool):
     return run
 
 
+def differing_contexts(rows: DataFrame, n_parts: int, crowd: int) -> tuple[DataFrame, DataFrame, np.ndarray, np.ndarray]:
+    """Notes on repeated contexts, the contexts to compare by ``part``, and what ``find_crowds`` gives."""
+    spark = rows.sparkSession
+    base = scratch_path(spark, "repeated_bytes")
+    schema = "part bigint, keys binary, contexts binary, groups binary"
+    rows.select("text", "text_group").mapInArrow(_emit_keys(n_parts), schema).write.parquet(f"{base}/keys")
+    keys = spark.read.parquet(f"{base}/keys")
+    crowded, frequent = find_crowds(keys, crowd)
+    (keys.mapInArrow(_thin_keys(n_parts, crowded, frequent), schema)
+     .groupBy("part").applyInArrow(_classify, "text_group bigint, whole binary, mixed binary").write.parquet(f"{base}/notes"))
+    notes = spark.read.parquet(f"{base}/notes")
+    mixed = notes.where("mixed is not null").select("mixed").mapInArrow(_unpack, "entry bigint")
+    n_ranges = max(1, -(-mixed.count() // 20_000))
+    contexts = rows.select("text", "text_group").mapInArrow(
+        _emit_contexts(key_bitmap(mixed, "entry"), n_ranges, crowded, frequent),
+        "part bigint, context bigint, text_group bigint, before int, bytes binary")
+    return notes.where("whole is not null").select("text_group", "whole"), contexts, crowded, frequent
+
+
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", part_bytes: int = 16 << 20,
-                   keep_text: bool = True) -> DataFrame:
+                   keep_text: bool = True, crowd: int = 2048) -> DataFrame:
     """``(doc_id, n_bytes, n_removed, n_spans, kept_sha256, kept)`` for every row; ``kept`` is null unless asked for.
 
     Texts count as UTF-8 bytes, null as empty.  Every occurrence of a repeated string goes, the
-    first one too, also within one text and between repeated rows.
+    first one too, also within one text and between repeated rows.  Halves that about ``crowd``
+    different contexts share are counted rather than sorted; the result is the same.
     """
-    spark = docs.sparkSession
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     n_parts = group_count(rows, "text", part_bytes)
     rows = rows.withColumn("text_group", random_group(n_parts, "doc_id", "text").cast("bigint"))
-    base = scratch_path(spark, "repeated_bytes")
-    (rows.select("text", "text_group").mapInArrow(_emit_keys(n_parts), "part bigint, keys binary, contexts binary, groups binary")
-     .groupBy("part").applyInArrow(_classify, "text_group bigint, whole binary, mixed binary").write.parquet(f"{base}/notes"))
-    notes = spark.read.parquet(f"{base}/notes")
-    mixed = notes.where("mixed is not null").select("mixed").mapInArrow(_unpack, "entry bigint")
-    n_ranges = max(1, -(-mixed.count() // 20_000))
-    bitmap = key_bitmap(mixed, "entry")
-    edges = (rows.select("text", "text_group")
-             .mapInArrow(_emit_contexts(bitmap, n_ranges), "part bigint, context bigint, text_group bigint, before int, bytes binary")
-             .groupBy("part").applyInArrow(_sort_contexts, "text_group bigint, context bigint, begin int, end int"))
-    notes = notes.where("whole is not null").select("text_group", "whole").unionByName(edges, allowMissingColumns=True)
+    notes, contexts, crowded, frequent = differing_contexts(rows, n_parts, crowd)
+    edges = contexts.groupBy("part").applyInArrow(_sort_contexts, "text_group bigint, context bigint, begin int, end int").where("text_group >= 0")
+    notes = notes.unionByName(edges, allowMissingColumns=True)
+    if crowded.any():
+        notes = notes.unionByName(repeated_windows(rows, crowded), allowMissingColumns=True)
+    else:
+        notes = notes.withColumn("windows", F.lit(None).cast("binary"))
     id_type = rows.schema["doc_id"].dataType.simpleString()
     found = rows.groupBy("text_group").cogroup(notes.groupBy("text_group")).applyInArrow(
-        _cut(keep_text), f"doc_id {id_type}, n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string, kept binary")
+        _cut(keep_text, crowded, frequent), f"doc_id {id_type}, n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string, kept binary")
     return found
 
 

@@ -7,7 +7,7 @@ from collections import Counter
 import numpy as np
 
 from tessera.llm.jaccard_join import link_documents
-from tessera.llm.repeated_bytes import WINDOW, remove_repeats, repeated_starts
+from tessera.llm.repeated_bytes import WINDOW, differing_contexts, remove_repeats, repeated_starts
 
 
 def shingles(text):
@@ -49,8 +49,9 @@ def test_near_copies_around_the_limit(spark):
     assert Counter(tuple(r) for r in link_documents(docs).collect()) == want
 
 
-def test_repeats_equal_window_counts(odd_docs):
-    texts = [(r.doc_id, (r.text or "").encode()) for r in odd_docs.select("doc_id", "text").collect()]
+def expected_cuts(docs):
+    """What ``remove_repeats`` must give, by counting every string of ``WINDOW`` bytes."""
+    texts = [(r.doc_id, (r.text or "").encode()) for r in docs.select("doc_id", "text").collect()]
     seen = Counter(t[i:i + WINDOW] for _, t in texts for i in range(len(t) - WINDOW + 1))
     want = Counter()
     for doc, t in texts:
@@ -60,7 +61,25 @@ def test_repeats_equal_window_counts(odd_docs):
                 gone[i:i + WINDOW] = True
         kept = np.frombuffer(t, np.uint8)[~gone].tobytes()
         want[doc, len(t), int(gone.sum()), int(gone[:1].sum() + (gone[1:] & ~gone[:-1]).sum()), hashlib.sha256(kept).hexdigest(), kept] += 1
-    assert Counter((*r[:5], bytes(r[5])) for r in remove_repeats(odd_docs).collect()) == want
+    return want
+
+
+def test_repeats_equal_window_counts(odd_docs):
+    assert Counter((*r[:5], bytes(r[5])) for r in remove_repeats(odd_docs).collect()) == expected_cuts(odd_docs)
+
+
+def test_a_passage_in_many_texts_is_not_compared_in_one_group(spark):
+    """Passages of several lengths, each between words of its own text, and exact copies of one text."""
+    rng = random.Random(9)
+    letters = lambda n: "".join(rng.choice("abcdefgh ") for _ in range(n))
+    passages = [letters(n) for n in (130, 190, 230, 700)]
+    texts = [letters(rng.randint(0, 300)) + passages[i % 4] + letters(rng.randint(0, 300)) for i in range(400)] + [letters(600)] * 100
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").repartition(3)
+    rows = docs.selectExpr("text", "doc_id % 2 as text_group")
+    contexts = differing_contexts(rows, 2, 20)[1]
+    assert max((r["count"] for r in contexts.groupBy("part").count().collect()), default=0) < 100
+    assert differing_contexts(rows, 2, 10_000)[1].count() > 400
+    assert Counter((*r[:5], bytes(r[5])) for r in remove_repeats(docs, part_bytes=60_000, crowd=20).collect()) == expected_cuts(docs)
 
 
 def test_column_sort_finds_equal_windows():
