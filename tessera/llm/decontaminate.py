@@ -1,10 +1,10 @@
 """Finding benchmark items inside documents, tolerant of small edits.
 
-The CGK random walk embeds strings so that few edits become few differing positions.
-Item-sized windows are embedded from their start on, and repeated samples of the embedded
-positions serve as hash keys: windows that share a key with an item are compared with the
-whole item exactly, by edit distance.  A count of the items' byte n-grams first rules out windows that can't be within
-the allowed distance, since every edit destroys at most ``GRAM`` of them.
+An item with at most ``k`` edits keeps one of any ``k + 1`` pieces unchanged.  So every item is
+cut into that many pieces, and where a piece stands in a text, the rest of the item is compared
+to its left and right by edit distance: no place within the limit is missed, wherever it starts.
+A count of the items' byte n-grams first rules out places that can't be within the allowed
+distance, since every edit destroys at most ``GRAM`` of them.
 """
 
 from __future__ import annotations
@@ -16,14 +16,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.common import ASCII_LOWER, flat_text, text_slices
+from tessera.llm.common import ASCII_LOWER, flat_text, mix, text_slices
 from tessera.sources.tables import read_table
 
 GRAM = 8
 FOLD = ASCII_LOWER.copy()
 FOLD[[9, 10, 11, 12, 13]] = 32
 MIN_ITEM_BYTES = 40
-EMBEDDED_BYTES = 96
 
 
 def gram_hashes(data: np.ndarray, bits: int) -> np.ndarray:
@@ -32,6 +31,12 @@ def gram_hashes(data: np.ndarray, bits: int) -> np.ndarray:
     return ((wide * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - bits)).astype(np.int64)
 
 
+def piece_hashes(data: np.ndarray, size: int) -> np.ndarray:
+    """A hash of the ``size`` bytes from each position on; ``size`` is 8 to 16."""
+    wide = np.ascontiguousarray(np.lib.stride_tricks.sliding_window_view(data, 8)).view("<u8").ravel()
+    return mix(mix(wide[:len(data) - size + 1]) + wide[size - 8:])
+
+
 def edit_distance_within(item: bytes, text: bytes, limit: int) -> tuple[int, int] | None:
     """Fewest edits from ``item`` to a prefix of ``text``, and that prefix's length; None beyond ``limit``.
 
@@ -62,17 +67,10 @@ def edit_distance_within(item: bytes, text: bytes, limit: int) -> tuple[int, int
 
 @dataclass
 class ItemIndex:
-    """Benchmark items with their n-gram bitmap and the sorted keys of their embeddings.
-
-    Items of ``EMBEDDED_BYTES`` and more share one embedding; shorter ones have one per length
-    class.  ``sizes`` gives each class the n-gram counts that its windows must reach.
-    """
+    """Benchmark items with their n-gram bitmap and the sorted hashes of their pieces, by piece size."""
     ids: list
     texts: list[bytes]
     max_edit_share: float = 0.08
-    tables: int = 56
-    sampled: int = 8
-    seed: int = 11
 
     def __post_init__(self):
         total = sum(map(len, self.texts))
@@ -80,81 +78,51 @@ class ItemIndex:
         self.known = np.zeros(1 << self.bits, bool)
         for t in self.texts:
             self.known[gram_hashes(np.frombuffer(t, np.uint8), self.bits)] = True
-        lengths = np.array([len(t) for t in self.texts], np.int64)
-        step = np.floor(np.log(lengths) / np.log(1.08)).astype(int)
+        self.lengths = np.array([len(t) for t in self.texts], np.int64)
+        self.edits = (self.lengths * self.max_edit_share).astype(np.int64)
+        self.need = self.lengths - GRAM + 1 - self.edits * GRAM
+        sizes = self.lengths // (self.edits + 1)
         self.classes = []
-        for group in [lengths >= EMBEDDED_BYTES, *(step == c for c in np.unique(step[lengths < EMBEDDED_BYTES]))]:
-            members = np.flatnonzero(group)
-            if len(members) == 0:
-                continue
-            embedded = int(min(lengths[members].min(), EMBEDDED_BYTES))
-            keys = self.embed_keys(np.stack([np.frombuffer(self.texts[i][:embedded], np.uint8) for i in members]))
-            order = np.argsort(keys, axis=1, kind="stable")
-            sizes = []
-            for c in np.unique(step[members]):
-                inside = lengths[members][step[members] == c]
-                shortest, edits = int(inside.min()), int(inside.max() * self.max_edit_share)
-                sizes.append((shortest, edits, max(1, shortest - GRAM + 1 - edits * GRAM)))
-            self.classes.append((embedded, sizes, np.take_along_axis(keys, order, 1), members[order]))
-
-    def embed_keys(self, windows: np.ndarray) -> np.ndarray:
-        """Keys of each window, one per table: samples of its CGK embedding, hashed together."""
-        n, length = windows.shape
-        rng = np.random.default_rng((self.seed, length))
-        moves = rng.integers(0, 2, (3 * length, 256), np.uint8)
-        chosen = np.sort(rng.integers(0, 2 * length - 2, (self.tables, self.sampled)), axis=1)
-        padded = np.hstack([windows, np.zeros((n, 1), np.uint8)]).ravel()
-        at, row = np.zeros(n, np.int64), np.arange(n) * (length + 1)
-        keys = np.zeros((self.tables, n), np.uint64)
-        uses = [[] for _ in range(3 * length)]
-        for t, positions in enumerate(chosen):
-            for p in positions:
-                uses[p].append(t)
-        for j in range(int(chosen.max()) + 1):
-            symbol = padded[row + at]
-            if uses[j]:
-                mixed = symbol.astype(np.uint64) + np.uint64(j << 8)
-                for t in uses[j]:
-                    keys[t] = (keys[t] ^ mixed) * np.uint64(0x100000001B3)
-            at = np.minimum(at + moves[j, symbol], length)
-        return keys
+        for size in np.unique(sizes).tolist():
+            members = np.flatnonzero(sizes == size)
+            offsets = [np.arange(self.edits[i] + 1) * size for i in members]
+            keys = np.concatenate([piece_hashes(np.frombuffer(self.texts[i], np.uint8), size)[o] for i, o in zip(members, offsets)])
+            order = np.argsort(keys, kind="stable")
+            held = np.zeros(1 << self.bits, bool)
+            held[keys >> np.uint64(64 - self.bits)] = True
+            self.classes.append((size, held, keys[order], np.repeat(members, self.edits[members] + 1)[order], np.concatenate(offsets)[order]))
 
     def find(self, data: np.ndarray, ends: np.ndarray):
         """Matches ``(item number, start, length, edits)`` in folded text whose documents end at ``ends``."""
-        if len(data) < MIN_ITEM_BYTES:
+        if len(data) < MIN_ITEM_BYTES // 2:
             return
         hits = np.concatenate([[0], np.cumsum(self.known[gram_hashes(data, self.bits)], dtype=np.int32)])
         first = np.concatenate([[0], ends[:-1]])
-        opens = np.zeros(len(data), bool)
-        opens[1:] = (data[:-1] == 32) & (data[1:] != 32)
-        opens[first[first < len(data)]] = True
-        starts = np.flatnonzero(opens)
-        limits = ends[np.searchsorted(ends, starts, "right")]
-        before = hits[np.minimum(starts, len(hits) - 1)]
-        for length, sizes, keys, members in self.classes:
-            near = np.zeros(len(starts), bool)
-            for shortest, edits, need in sizes:
-                near |= (hits[np.minimum(starts + shortest - GRAM + 1, len(hits) - 1)] - before >= need) & (starts + shortest - edits <= limits)
-            near = np.flatnonzero(near)
-            for lo in range(0, len(near), 4096):
-                chosen = near[lo:lo + 4096]
-                begin, end = starts[chosen], limits[chosen]
-                cells = begin[:, None] + np.arange(length)
-                windows = np.where(cells < end[:, None], data[np.minimum(cells, len(data) - 1)], 0).astype(np.uint8)
-                found = self.embed_keys(windows)
-                pairs = set()
-                for t in range(self.tables):
-                    left = np.searchsorted(keys[t], found[t], "left")
-                    right = np.searchsorted(keys[t], found[t], "right")
-                    for w in np.flatnonzero(right > left):
-                        pairs.update((int(w), int(i)) for i in members[t, left[w]:right[w]])
-                for w, i in pairs:
-                    item = self.texts[i]
-                    limit = int(len(item) * self.max_edit_share)
-                    text = data[begin[w]:min(end[w], begin[w] + len(item) + limit)].tobytes()
-                    match = edit_distance_within(item, text, limit)
-                    if match:
-                        yield i, int(begin[w]), match[1], match[0]
+        exact = set()
+        for size, held, keys, items, offsets in self.classes:
+            found = piece_hashes(data, size)
+            places = np.flatnonzero(held[found >> np.uint64(64 - self.bits)])
+            for lo in range(0, len(places), 4096):
+                at = places[lo:lo + 4096]
+                left = np.searchsorted(keys, found[at], "left")
+                times = np.searchsorted(keys, found[at], "right") - left
+                piece = np.repeat(left - np.cumsum(times) + times, times) + np.arange(times.sum())
+                at, item, offset = np.repeat(at, times), items[piece], offsets[piece]
+                doc = np.searchsorted(ends, at, "right")
+                begin = np.maximum(first[doc], at - offset - self.edits[item])
+                end = np.minimum(ends[doc], at - offset + self.lengths[item] + self.edits[item])
+                near = (at + size <= end) & (hits[np.maximum(end - GRAM + 1, 0)] - hits[np.minimum(begin, len(hits) - 1)] >= self.need[item])
+                for p, i, o, d, a, b in zip(*(x[near].tolist() for x in (at, item, offset, doc, begin, end))):
+                    if (d, i) in exact:
+                        continue
+                    text, limit = self.texts[i], int(self.edits[i])
+                    before = edit_distance_within(text[:o][::-1], data[a:p][::-1].tobytes(), limit)
+                    after = before and edit_distance_within(text[o + size:], data[p + size:b].tobytes(), limit - before[0])
+                    if after:
+                        edits = before[0] + after[0]
+                        if edits == 0:
+                            exact.add((d, i))
+                        yield i, p - before[1], before[1] + size + after[1], edits
 
 
 def _item_blocks(items: DataFrame, block_bytes: int):
@@ -176,7 +144,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_c
     A place counts when at most 8 % of the item's bytes are edited; case and the kind of
     white space don't matter.  ``start`` and ``length`` are UTF-8 bytes.  Null or empty texts
     hold nothing, and items under 40 bytes are too short to tell from chance and are skipped.
-    Places start at the beginning of a word.
+    Places may start anywhere, also inside a word or in text without spaces.
     """
     source = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     items = items.select("item_id", "text").where("item_id is not null and text is not null").dropDuplicates()

@@ -64,6 +64,26 @@ def test_leaks_are_found_with_small_edits(spark, odd_docs, no_docs, edits):
     assert find_leaks(odd_docs, items).count() == 0 and find_leaks(no_docs, items).count() == 0
 
 
+def test_no_leak_within_the_limit_is_missed(spark):
+    """Items with as many edits as allowed, between letters without spaces, and Chinese characters."""
+    rng = random.Random(4)
+    letters = lambda n, kind="etaoin shrdlu": "".join(rng.choice(kind) for _ in range(n))
+    items, docs = [], []
+    for i in range(80):
+        text = "a" + letters(rng.randint(40, 400)) + "b"
+        leaked = list(text)
+        for k in rng.sample(range(len(text)), int(len(text) * 0.08)):
+            leaked[k] = rng.choice(["", "q", leaked[k] + "q"])
+        items.append((i, text))
+        docs.append((i, letters(90, "vwxyz") + "".join(leaked) + letters(90, "vwxyz")))
+    han = "".join(map(chr, range(0x4E00, 0x4F00)))
+    items.append((80, letters(60, han)))
+    docs.append((80, letters(50, han) + items[80][1] + letters(50, han)))
+    found = find_leaks(spark.createDataFrame(docs, "doc_id bigint, text string"), spark.createDataFrame(items, "item_id bigint, text string")).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(i, i) for i in range(81)]
+    assert all(r.edits <= 0.08 * len(items[r.item_id][1].encode()) for r in found)
+
+
 def test_edit_distance_equals_the_table():
     rng = random.Random(2)
     for _ in range(300):
