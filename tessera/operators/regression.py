@@ -105,6 +105,21 @@ def regression_metrics(df: DataFrame, label: str, prediction: str) -> DataFrame:
                     F.when(F.col("tss") > 0, F.lit(1.0) - F.col("rss") / F.col("tss")).alias("r2"))
 
 
+def tree_leaves(model, features: list[str]) -> list[dict[str, tuple[float | None, float | None]]]:
+    """Each leaf of a fitted tree as the range of every feature: above the first bound, up to and including the second."""
+    leaves = []
+    open_nodes = [(model._call_java("rootNode"), {f: (None, None) for f in features})]
+    while open_nodes:
+        node, ranges = open_nodes.pop()
+        if node.subtreeDepth() == 0:
+            leaves.append(ranges)
+            continue
+        name, threshold = features[node.split().featureIndex()], node.split().threshold()
+        above, upto = ranges[name]
+        open_nodes += [(node.rightChild(), ranges | {name: (threshold, upto)}), (node.leftChild(), ranges | {name: (above, threshold)})]
+    return leaves
+
+
 def parallel_sgd(df: DataFrame, feature_cols: list[str], label: str, loss: str, epochs: int = 5,
                  lam: float = 1e-4, epsilon: float = 0.0, eta0: float = 0.05, seed: int = 42,
                  init: np.ndarray | None = None) -> np.ndarray:

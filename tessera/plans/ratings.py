@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.operators.joins import bounded_broadcast
+from tessera.operators.similarity import similar_items
 from tessera.sources.tables import read_table, write_table
 
 RATING_SCHEMA = "user_id bigint, movie_id bigint, rating int, rated_at bigint"
@@ -99,12 +100,34 @@ def movie_recommendations(spark: SparkSession, base_dir: str, users=None, model_
     return recommend(model, user_df, _movies(spark, base_dir))
 
 
+def similar_movies(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
+    """For every movie the ``k`` movies most alike by who rated them and how, with titles."""
+    ratings = clean_ratings(spark, base_dir).select(F.col("user_id").alias("user"), F.col("movie_id").alias("item"), F.col("rating").cast("double").alias("value"))
+    titles = bounded_broadcast(_movies(spark, base_dir).select("movie_id", "title"))
+    alike = similar_items(ratings, k).withColumnsRenamed({"item": "movie_id", "similar": "similar_id"})
+    return (alike.join(titles, "movie_id", "left")
+            .join(titles.withColumnsRenamed({"movie_id": "similar_id", "title": "similar_title"}), "similar_id", "left")
+            .select("movie_id", "rank", "title", "similar_id", "similar_title", "common_users", "similarity"))
+
+
 CLEAN_RATINGS_SQL = """
 WITH v AS (SELECT r.* FROM ratings r WHERE r.rating BETWEEN 1 AND 5 AND r.movie_id IN (SELECT movie_id FROM movies))
 SELECT user_id, movie_id, arg_max(rating, (rated_at, rating)) AS rating, max(rated_at) AS rated_at
 FROM v GROUP BY user_id, movie_id
 """
 
+SIMILAR_MOVIES_SQL = f"""
+WITH r AS ({CLEAN_RATINGS_SQL}),
+norms AS (SELECT movie_id, sqrt(sum(rating * rating)) AS norm FROM r GROUP BY movie_id),
+pairs AS (SELECT x.movie_id, y.movie_id AS similar_id, count(*) AS common_users, sum(x.rating * y.rating)::DOUBLE AS product
+          FROM r x JOIN r y ON x.user_id = y.user_id AND x.movie_id <> y.movie_id GROUP BY ALL),
+alike AS (SELECT p.movie_id, similar_id, common_users, product / (a.norm * b.norm) AS similarity
+          FROM pairs p JOIN norms a ON a.movie_id = p.movie_id JOIN norms b ON b.movie_id = similar_id)
+SELECT s.movie_id, row_number() OVER (PARTITION BY s.movie_id ORDER BY round(similarity, 9) DESC, similar_id)::INT AS rank,
+       m.title, similar_id, n.title AS similar_title, common_users, similarity
+FROM alike s JOIN movies m ON m.movie_id = s.movie_id JOIN movies n ON n.movie_id = similar_id QUALIFY rank <= 10
+"""
+
 RATING_HISTOGRAM_SQL = "SELECT rating, count(*) AS n FROM ratings GROUP BY rating"
 
 MOVIE_RATING_STATS_SQL = """

@@ -135,6 +135,38 @@ def random_forest_regression(spark: SparkSession, base_dir: str, trees: int = 10
                     (F.lit(1.0) - F.sum(b * b) / (F.var_pop("tmax") * F.count(F.lit(1)))).alias("baseline_r2"))
 
 
+def temperature_tree(spark: SparkSession, base_dir: str, max_depth: int = 5) -> DataFrame:
+    """The leaves of one regression tree as bounds on the three previous values, with its test error.
+
+    A leaf holds values above ``..._above`` and up to ``..._upto``; null means no bound.  There
+    are no leaves without training rows.
+    """
+    from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.regression import DecisionTreeRegressor
+    bounds = [f"{lag}_{side}" for lag in LAGS for side in ("above", "upto")]
+    schema = ("leaf int, " + ", ".join(f"{b} double" for b in bounds)
+              + ", rows bigint, prediction double, test_mae double, test_mse double, test_rmse double")
+    rows = tmax_lag_features(spark, base_dir).withColumn("is_test", _split_test()).select("tmax", *LAGS, "is_test").cache()
+    train = VectorAssembler(inputCols=LAGS, outputCol="features").transform(rows.where(~F.col("is_test")))
+    if train.isEmpty():
+        return spark.createDataFrame([], schema)
+    leaves = RG.tree_leaves(DecisionTreeRegressor(maxDepth=max_depth, maxBins=1024, labelCol="tmax").fit(train), LAGS)
+    leaf = F.lit(None)
+    for i, ranges in enumerate(leaves):
+        inside = F.lit(True)
+        for lag, (above, upto) in ranges.items():
+            inside = inside & (F.col(lag) > F.lit(above) if above is not None else True) & (F.col(lag) <= F.lit(upto) if upto is not None else True)
+        leaf = F.when(inside, i).otherwise(leaf)
+    placed = rows.withColumn("leaf", leaf)
+    means = {r["leaf"]: (r["rows"], r["mean"]) for r in placed.where(~F.col("is_test")).groupBy("leaf").agg(
+        F.count("tmax").alias("rows"), F.avg("tmax").alias("mean")).collect()}
+    prediction = F.element_at(F.array(*[F.lit(means[i][1]) for i in range(len(leaves))]), F.col("leaf") + 1)
+    error = RG.regression_metrics(placed.where("is_test").withColumn("prediction", prediction), "tmax", "prediction").first()
+    rows.unpersist()
+    return spark.createDataFrame([(i + 1, *[b for lag in LAGS for b in ranges[lag]], *means[i], error["mae"], error["mse"], error["rmse"])
+                                  for i, ranges in enumerate(leaves)], schema)
+
+
 def _ar_design(y: np.ndarray, p: int):
     rows = np.array([y[t - p:t][::-1] for t in range(p, len(y))])
     return np.column_stack([np.ones(len(rows)), rows]), y[p:]
