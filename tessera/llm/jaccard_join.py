@@ -7,8 +7,9 @@ that shares too few segments with anybody therefore has no partner and drops out
 The others look for partners through their cheapest segments only: as many as guarantee that
 one of them is unspoiled, taken in order of how many documents share them.  Candidates are
 verified on the whole sets.  Large groups of near copies grow together by a few turns of one
-candidate per set, first the most typical one of its neighbours.  Sets that still share a segment with another group are then compared by single
-elements, the finest segments, and all pairs that these leave are tried.
+candidate per set, first the most typical one of its neighbours.  Sets that still share a segment with
+another group are then compared by single elements, the finest segments.  Of the pairs that these
+leave, bit sketches of the sets rule out most that differ too much before whole sets are compared.
 
 Segment keys travel in packed arrays, one row per task and key range, so hundreds of keys per
 document cost little more than their bytes.  Equal sets are joined first and count once.
@@ -32,6 +33,9 @@ KEYS = "part bigint, keys binary, owners binary"
 SMALL = 64
 #: Turns in which each set tries one candidate only, before all pairs that are left.
 STARS = 2
+#: Bits of the sketches that bound how far two sets differ.
+SKETCH_BITS = 1024
+SKETCH = [f"bits{i}" for i in range(SKETCH_BITS // 64)]
 #: Keys that each entry carries to tell whether a pair has met before; more repeats pass with fewer.
 HEAD = 16
 FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F], np.uint64)
@@ -269,20 +273,44 @@ def _star_pairs(entries: DataFrame, turn: int) -> DataFrame:
             .groupBy("src").agg(F.max_by("centre", F.struct("n", "centre")).alias("dst")))
 
 
-def _all_pairs(entries: DataFrame) -> DataFrame:
-    """Every pair of sets from different components that share a key, unless both belong to the band above.
+def parity_sketches(elements: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Per set, whether an odd number of its elements falls on each of ``SKETCH_BITS`` places, as 64-bit words.
+
+    Elements that two sets share cancel out, so the sets differ by at least as many elements as their sketches by bits.
+    """
+    n = len(offsets) - 1
+    spots = np.repeat(np.arange(n), np.diff(offsets)) * SKETCH_BITS + (mix(elements) % np.uint64(SKETCH_BITS)).astype(np.int64)
+    odd = np.bincount(spots, minlength=n * SKETCH_BITS).reshape(n, SKETCH_BITS) & 1
+    return np.packbits(odd.astype(bool), axis=1).view(np.int64)
+
+
+def _sketch_sets(batches):
+    for batch in batches:
+        data, cuts = flat_text(batch.column("members"))
+        for lo in range(0, batch.num_rows, 500):
+            own = cuts[lo:min(lo + 500, batch.num_rows) + 1]
+            sketches = parity_sketches(data[own[0]:own[-1]].view(np.uint64), (own - own[0]) // 8)
+            yield pa.RecordBatch.from_arrays([batch.column("set_id").slice(lo, len(own) - 1), pa.array(np.diff(own) // 8), *map(pa.array, sketches.T.copy())],
+                                             names=["set_id", "size", *SKETCH])
+
+
+def _all_pairs(entries: DataFrame, sets: DataFrame) -> DataFrame:
+    """Pairs of sets from different components that share a key and whose sketches allow similarity, unless both belong to the band above.
 
     A pair that shares several keys meets at the least of them.  Each entry carries the first few
     keys of its set to see that; repeats beyond these are removed afterwards.
     """
     heads = entries.groupBy("set_id", "below").agg(F.slice(F.sort_array(F.collect_set("key")), 1, HEAD).alias("head"))
-    entries = entries.join(heads, ["set_id", "below"])
+    sketches = sets.mapInArrow(_sketch_sets, "set_id bigint, size bigint, " + ", ".join(f"{c} bigint" for c in SKETCH))
+    entries = entries.join(heads, ["set_id", "below"]).join(sketches, "set_id")
+    differ = " + ".join(f"bit_count(x.{c} ^ y.{c})" for c in SKETCH)
     return (entries.alias("x").join(entries.alias("y"), "key").where("x.component < y.component and not (x.below and y.below)")
+            .where(f"({NEED + OF}) * ({differ}) <= {OF - NEED} * (x.size + y.size)")
             .where("coalesce(array_min(array_intersect(x.head, y.head)) >= key, true)")
             .select(F.col("x.set_id").alias("src"), F.col("y.set_id").alias("dst")).distinct())
 
 
-def link_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", part_bytes: int = 16 << 20) -> DataFrame:
+def link_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", part_bytes: int = 8 << 20) -> DataFrame:
     """``(doc_id, n_shingles, component_id)`` for every row.
 
     Documents are linked when their sets of word 5-grams have a Jaccard similarity of at least
@@ -314,7 +342,7 @@ def link_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     open_sets = sets.join(left.select("set_id").distinct(), "set_id", "left_semi")
     _cheapest_keys(open_sets.mapInArrow(_emit_elements(n_parts), KEYS), n_parts).write.parquet(f"{base}/elements")
     left = _unsettled(spark.read.parquet(f"{base}/elements").join(left.select("set_id", "component").distinct(), "set_id"))
-    verified_links(_all_pairs(left), sets).write.parquet(f"{base}/links/turn={STARS}")
+    verified_links(_all_pairs(left, open_sets), sets).write.parquet(f"{base}/links/turn={STARS}")
     groups = connected_components(nodes, spark.read.parquet(f"{base}/links").select("src", "dst"))
 
     known = described.select("doc_id", "set_id", "n_shingles").join(groups.withColumnRenamed("id", "set_id"), "set_id", "left").withColumn(

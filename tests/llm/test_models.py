@@ -6,6 +6,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from tessera.llm.hamming_search import nearest_neighbours
@@ -63,11 +64,13 @@ def test_base_scores_and_gain_on_held_out_text(spark, data_dir, odd_docs, no_doc
     assert score_texts(no_docs, F.lit(True)).count() == 0
 
 
-def test_neighbours_reach_the_recall(spark):
+@pytest.mark.parametrize("spread", [0.0, 0.5, 1.0])
+def test_neighbours_reach_the_recall(spark, spread):
     rng = np.random.default_rng(4)
     vectors = rng.normal(size=(1500, 16))
+    vectors *= np.exp(spread * rng.normal(size=1500))[:, None] / np.linalg.norm(vectors, axis=1, keepdims=True) ** (spread > 0)
     rows = [(i, v.tolist()) for i, v in enumerate(vectors)]
-    odd = [(2000, None), (2001, [0.0] * 16), (2002, [None] * 16), (2003, [float("nan")] * 16), (2004, [1.0]), (None, [1.0] * 16)]
+    odd = [(2000, None), (2001, [0.0] * 16), (2002, [None] * 16), (2003, [float("nan")] * 16), (2004, [1.0]), (2005, [1e200] * 16), (None, [1.0] * 16)]
     table = spark.createDataFrame([*rows, *odd], "vec_id bigint, embedding array<double>")
     got = defaultdict(list)
     for r in nearest_neighbours(table, F.col("vec_id") % 20 == 0, k=10).orderBy("query_id", "rank").collect():
@@ -80,3 +83,16 @@ def test_neighbours_reach_the_recall(spark):
         hits += len(set(np.argsort(-scores)[:10]) & set(got[q]))
     assert len(got) == 75 and hits >= 0.9 * 750
     assert nearest_neighbours(table.limit(0), F.lit(True)).count() == 0
+
+
+def test_equal_vectors_are_listed_by_identifier(spark):
+    rng = np.random.default_rng(5)
+    base = rng.normal(size=(30, 16))
+    rows = [(i, base[i % 30].tolist()) for i in range(900)]
+    got = defaultdict(list)
+    for r in nearest_neighbours(spark.createDataFrame(rows, "vec_id bigint, embedding array<double>"), F.col("vec_id") < 30, k=12).orderBy("query_id", "rank").collect():
+        got[r.query_id].append((r.vec_id, r.score))
+    for q in range(30):
+        products = [math.fsum(a * b for a, b in zip(v, base[q])) for v in base]
+        best = max(range(30), key=products.__getitem__)
+        assert [i for i, _ in got[q]] == [i for i in range(best, 900, 30) if i != q][:12] and len({s for _, s in got[q]}) == 1

@@ -6,7 +6,7 @@ from collections import Counter
 
 import numpy as np
 
-from tessera.llm.jaccard_join import link_documents
+from tessera.llm.jaccard_join import link_documents, parity_sketches
 from tessera.llm.repeated_bytes import WINDOW, differing_contexts, remove_repeats, repeated_starts
 
 
@@ -94,3 +94,14 @@ def test_column_sort_finds_equal_windows():
 def test_empty_tables(no_docs):
     assert link_documents(no_docs).count() == 0
     assert remove_repeats(no_docs).count() == 0
+
+
+def test_sketches_never_overstate_the_difference():
+    rng = np.random.default_rng(2)
+    universe = rng.integers(0, 2**63, 4000, np.uint64)
+    sets = [np.unique(rng.choice(universe, n)) for n in (1, 5, 60, 61, 900, 3000)] * 2
+    sketches = parity_sketches(np.concatenate(sets), np.cumsum([0, *map(len, sets)]))
+    for a, x in zip(sets, sketches):
+        for b, y in zip(sets, sketches):
+            assert np.bitwise_count(x ^ y).sum() <= len(np.setxor1d(a, b))
+    assert np.bitwise_count(sketches[2] ^ sketches[3]).sum() > 100
