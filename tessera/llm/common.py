@@ -7,6 +7,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tessera.operators.joins import bounded_broadcast
+
 ASCII_LOWER = np.arange(256, dtype=np.uint8)
 ASCII_LOWER[65:91] += 32
 IS_SPACE = np.zeros(256, bool)
@@ -51,15 +53,11 @@ def random_group(n: int, *columns: str, seed: int = 17) -> Column:
 
 def bounded_sample(rows: DataFrame, id_col: str, class_col: str, max_rows: int, seed: int = 29) -> DataFrame:
     """About ``max_rows`` rows, spread evenly over the classes and chosen by a seeded hash of the identifier."""
-    counts = rows.groupBy(class_col).count().orderBy(F.desc("count")).limit(1000).collect()
-    if not counts:
-        return rows
-    share = max(1, max_rows // len(counts))
+    counts = rows.where(F.col(class_col).isNotNull()).groupBy(F.col(class_col).alias("__class")).agg(F.count(class_col).alias("__rows"))
+    share = max(1, max_rows // max(1, counts.count()))
     bucket = F.pmod(F.xxhash64(F.lit(seed), F.col(id_col)), F.lit(1_000_000))
-    keep = F.lit(False)
-    for r in counts:
-        keep = keep | ((F.col(class_col) == F.lit(r[class_col])) & (bucket < F.lit(int(1_000_000 * min(1.0, share / r["count"])))))
-    return rows.where(keep)
+    return rows.join(bounded_broadcast(counts), F.col(class_col) == F.col("__class")).where(
+        bucket < F.floor(F.lit(1_000_000 * share) / F.col("__rows"))).select(*[rows[c] for c in rows.columns])
 
 
 def text_slices(offsets: np.ndarray, limit: int = 4 << 20):

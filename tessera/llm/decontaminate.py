@@ -4,13 +4,15 @@ An item with at most ``k`` edits keeps one of any ``k + 1`` pieces unchanged.  S
 cut into that many pieces, and where a piece stands in a text, the rest of the item is compared
 to its left and right by edit distance: no place within the limit is missed, wherever it starts.
 A count of the items' byte n-grams first rules out places that can't be within the allowed
-distance, since every edit destroys at most ``GRAM`` of them.
+distance, since every edit destroys at most ``GRAM`` of them.  Items too short to tell an edited
+copy from chance must stand unedited, as whole words.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +25,7 @@ GRAM = 8
 FOLD = ASCII_LOWER.copy()
 FOLD[[9, 10, 11, 12, 13]] = 32
 MIN_ITEM_BYTES = 40
+IS_WORD = np.array([b < 128 and chr(b).isalnum() for b in range(256)])
 
 
 def gram_hashes(data: np.ndarray, bits: int) -> np.ndarray:
@@ -73,18 +76,29 @@ class ItemIndex:
     max_edit_share: float = 0.08
 
     def __post_init__(self):
+        self.short = {}
+        for i, t in enumerate(self.texts):
+            if len(t) < MIN_ITEM_BYTES:
+                self.short.setdefault(t.decode("latin-1"), []).append(i)
+        self.finder = None
+        if self.short:
+            self.finder = ahocorasick.Automaton()
+            for t, numbers in self.short.items():
+                self.finder.add_word(t, (len(t), numbers))
+            self.finder.make_automaton()
         total = sum(map(len, self.texts))
         self.bits = int(np.clip(np.ceil(np.log2(max(total, 1) * 16)), 16, 27))
         self.known = np.zeros(1 << self.bits, bool)
-        for t in self.texts:
+        for t in filter(lambda t: len(t) >= MIN_ITEM_BYTES, self.texts):
             self.known[gram_hashes(np.frombuffer(t, np.uint8), self.bits)] = True
         self.lengths = np.array([len(t) for t in self.texts], np.int64)
         self.edits = (self.lengths * self.max_edit_share).astype(np.int64)
         self.need = self.lengths - GRAM + 1 - self.edits * GRAM
         sizes = self.lengths // (self.edits + 1)
         self.classes = []
-        for size in np.unique(sizes).tolist():
-            members = np.flatnonzero(sizes == size)
+        long = self.lengths >= MIN_ITEM_BYTES
+        for size in np.unique(sizes[long]).tolist():
+            members = np.flatnonzero((sizes == size) & long)
             offsets = [np.arange(self.edits[i] + 1) * size for i in members]
             keys = np.concatenate([piece_hashes(np.frombuffer(self.texts[i], np.uint8), size)[o] for i, o in zip(members, offsets)])
             order = np.argsort(keys, kind="stable")
@@ -92,9 +106,22 @@ class ItemIndex:
             held[keys >> np.uint64(64 - self.bits)] = True
             self.classes.append((size, held, keys[order], np.repeat(members, self.edits[members] + 1)[order], np.concatenate(offsets)[order]))
 
+    def find_short(self, data: np.ndarray, ends: np.ndarray):
+        """Places of the short items: unedited, and not inside a longer ASCII word."""
+        if not self.finder:
+            return
+        wordy = np.concatenate([IS_WORD[data], [False]])
+        for last, (size, items) in self.finder.iter(data.tobytes().decode("latin-1")):
+            start, end = last - size + 1, last + 1
+            doc = int(np.searchsorted(ends, start, "right"))
+            begin = int(ends[doc - 1]) if doc else 0
+            if end <= ends[doc] and not (start > begin and wordy[start - 1] and wordy[start]) and not (end < ends[doc] and wordy[end] and wordy[last]):
+                yield from ((i, start, size, 0) for i in items)
+
     def find(self, data: np.ndarray, ends: np.ndarray):
         """Matches ``(item number, start, length, edits)`` in folded text whose documents end at ``ends``."""
-        if len(data) < MIN_ITEM_BYTES // 2:
+        yield from self.find_short(data, ends)
+        if len(data) < MIN_ITEM_BYTES // 2 or not self.classes:
             return
         hits = np.concatenate([[0], np.cumsum(self.known[gram_hashes(data, self.bits)], dtype=np.int32)])
         first = np.concatenate([[0], ends[:-1]])
@@ -132,7 +159,7 @@ def _item_blocks(items: DataFrame, block_bytes: int):
     for b in range(n):
         rows = items.where(F.pmod(F.xxhash64("item_id"), F.lit(n)) == b).collect()
         folded = [(r["item_id"], FOLD[np.frombuffer(r["text"].encode(), np.uint8)].tobytes().strip()) for r in rows]
-        folded = [(i, t) for i, t in sorted(folded) if len(t) >= MIN_ITEM_BYTES]
+        folded = [(i, t) for i, t in sorted(folded) if t]
         if folded:
             yield ItemIndex([i for i, _ in folded], [t for _, t in folded])
 
@@ -143,8 +170,9 @@ def find_leaks(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_c
 
     A place counts when at most 8 % of the item's bytes are edited; case and the kind of
     white space don't matter.  ``start`` and ``length`` are UTF-8 bytes.  Null or empty texts
-    hold nothing, and items under 40 bytes are too short to tell from chance and are skipped.
-    Places may start anywhere, also inside a word or in text without spaces.
+    hold nothing.  Items under 40 bytes count only unedited and as whole words; places of longer
+    ones may start anywhere, also inside a word or in text without spaces.  Of equally close
+    places the first is given, and repeated documents each get their own rows.
     """
     source = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     items = items.select("item_id", "text").where("item_id is not null and text is not null").dropDuplicates()

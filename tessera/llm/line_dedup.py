@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.operators.joins import bounded_broadcast
 from tessera.session import scratch_path
 from tessera.sources.tables import read_table
 
@@ -28,11 +29,13 @@ def spread_lines(lines: DataFrame, min_sites: int, band: float = 0.25, sketch_bi
     ``band`` is the relative distance from the limit within which the estimate is replaced
     by an exact count; it must exceed the sketch's error (about 3 % at 10 bits).
     """
-    estimated = lines.groupBy("line").agg(
+    path = scratch_path(lines.sparkSession, "spread_lines")
+    lines.groupBy("line").agg(
         F.hll_sketch_estimate(F.hll_sketch_agg("site", F.lit(sketch_bits))).alias("sites"), F.min("doc").alias("first_doc")).where(
-        F.col("sites") >= min_sites * (1 - band))
+        F.col("sites") >= min_sites * (1 - band)).write.parquet(path)
+    estimated = lines.sparkSession.read.parquet(path)
     near = estimated.where(F.col("sites") <= min_sites * (1 + band)).select("line", "first_doc")
-    exact = (lines.join(near, "line").groupBy("line", "first_doc", "site").count()
+    exact = (lines.join(bounded_broadcast(near), "line").groupBy("line", "first_doc", "site").count()
              .groupBy("line", "first_doc").agg(F.count("site").alias("sites")).where(F.col("sites") >= min_sites))
     return estimated.where(F.col("sites") > min_sites * (1 + band)).select("line", "first_doc").unionByName(exact.select("line", "first_doc"))
 
@@ -55,7 +58,9 @@ def remove_boilerplate(docs: DataFrame, min_sites: int = MIN_SITES, id_col: str
     cut_col = "cut"
     while cut_col in docs.columns:
         cut_col += "_"
-    cut = (lines.join(spread_lines(lines, min_sites), "line").where(~F.col("doc").eqNullSafe(F.col("first_doc")))
+    spread = spread_lines(lines, min_sites)
+    spread.write.parquet(f"{path}_spread")
+    cut = (lines.join(bounded_broadcast(spark.read.parquet(f"{path}_spread")), "line").where(~F.col("doc").eqNullSafe(F.col("first_doc")))
            .groupBy("doc").agg(F.collect_set("line").alias(cut_col)))
     joined = docs.select(F.struct(*[F.col(c) for c in docs.columns]).alias("row"), key.alias("doc")).alias("d").join(
         cut.alias("c"), F.col("d.doc").eqNullSafe(F.col("c.doc")), "left").select("row", cut_col)

@@ -197,7 +197,8 @@ def fit_toxicity_model(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id
     Null labels and labels of absent documents are ignored.  Without toxic examples the
     lexicon is empty and every text scores low.  Copies (texts that share the smallest hash of
     their long words) count once.  A term needs ``min_docs`` toxic documents and
-    ``min_share`` of them all, so words of single documents don't enter the lexicon.
+    ``min_share`` of them all, so words of single documents don't enter the lexicon, and the
+    candidates number at most ``1 / min_share`` times the terms of an average document.
     """
     marked = labels.select(F.col(id_col).alias("doc_id"), F.col(label_col).cast("int").alias("label")).where(
         F.col("label").isin(0, 1) & F.col("doc_id").isNotNull()).dropDuplicates(["doc_id"])
@@ -215,7 +216,7 @@ def fit_toxicity_model(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id
              .agg(F.sum(F.when(F.col("label") == 1, F.col("n")).otherwise(0)).alias("toxic"),
                   F.sum(F.when(F.col("label") == 0, F.col("n")).otherwise(0)).alias("clean"))
              .where((F.col("toxic") >= support) & (F.col("toxic") * max(sizes.get(0, 0), 1) >= 10 * F.col("clean") * max(sizes.get(1, 0), 1)))
-             .orderBy(F.desc("toxic"), "term").limit(20_000).collect())
+             .collect())
     words, stems = choose_terms({r["term"]: (r["toxic"], r["clean"]) for r in terms}, sizes.get(1, 0), sizes.get(0, 0))
     lexicon = Lexicon(words, stems)
 

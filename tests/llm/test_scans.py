@@ -1,10 +1,12 @@
 """License, toxicity, language, boilerplate and benchmark scans on small invented rows."""
 
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
+from tessera.llm.common import bounded_sample
 from tessera.llm.decontaminate import edit_distance_within, find_leaks
 from tessera.llm.langid import fit_language_model, identify_languages, predict_document_languages
 from tessera.llm.license_scan import scan_licenses
@@ -24,6 +26,42 @@ def test_license_labels_and_places(spark, odd_docs, no_docs):
     assert scan_licenses(odd_docs).count() == odd_docs.count() and scan_licenses(no_docs).count() == 0
 
 
+TEXTS = {
+    "mit": """Permission is hereby granted, free of charge, to any person obtaining a copy
+// of this software and associated documentation files (the "Software"), to deal in the Software without restriction.""",
+    "bsd,bsd-3-clause": """ * Redistribution and use in source and binary forms, with or without
+ * modification, are permitted provided that the following conditions are met:
+ *  3. Neither the name of the copyright holder nor the names of its
+ *     contributors may be used to endorse or promote products derived from
+ *     this software without specific prior written permission.""",
+    "apache,apache-2.0": """# Licensed under the Apache License, Version 2.0 (the "License");
+# you may not use this file except in compliance with the License.""",
+    "gpl,gpl-3.0": """This program is free software: you can redistribute it and/or modify it under the terms of the GNU General
+\t\tPublic License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.""",
+    "cc-by-4.0": "shared under Creative\n      Commons Attribution 4.0", "": "not cc by any means", "mpl-2.0": "SPDX-License-Identifier: MPL-2.0",
+}
+
+
+def test_sentences_of_license_texts_also_when_wrapped(spark):
+    rows = [(i, f"é {t} x") for i, t in enumerate(TEXTS.values())]
+    got = sorted(scan_licenses(spark.createDataFrame(rows, "doc_id bigint, text string")).collect())
+    assert [r.labels for r in got] == list(TEXTS)
+    for (_, text), r in zip(rows, got):
+        assert all(text.encode()[s.start:s.end].decode().strip("x ") and s.start >= 3 and s.end <= len(text.encode()) - 2 for s in r.spans)
+
+
+def test_phrase_places_equal_a_plain_count(spark):
+    rng = random.Random(1)
+    words = ["mit", "license", "apache", "General", "public", "x1", "É"]
+    rows = [(i, "".join(rng.choice(words) + rng.choice([" ", "-", "\n\n", "é", ", "]) for _ in range(rng.choice([0, 3, 40, 3000])))) for i in range(60)]
+    for r in scan_licenses(spark.createDataFrame(rows, "doc_id bigint, text string")).collect():
+        found = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", "".join(c.lower() if c < "\x7f" else c for c in rows[r.doc_id][1]))
+        places = [(i, label) for i in range(len(found)) for p, label in (("mit license", "mit"), ("apache license", "apache"), ("general public license", "gpl"))
+                  if found[i:i + len(p.split())] == p.split()]
+        assert (r.n_words, r.n_base, r.base_labels) == (len(found), len(places), ",".join(sorted({label for _, label in places})))
+        assert (r.first_word, r.last_word) == ((places[0][0], places[-1][0]) if places else (None, None))
+
+
 def test_boilerplate_goes_from_all_but_the_first_document(spark, no_docs):
     rows = [(i, f"own line {i}\nshared footer\n\nrare {i % 2}", f"site{i % 12}" if i else None, "x") for i in range(30)]
     docs = spark.createDataFrame([*rows, (99, None, "s", "x")], "doc_id bigint, text string, source string, cut string")
@@ -84,6 +122,19 @@ def test_no_leak_within_the_limit_is_missed(spark):
     assert all(r.edits <= 0.08 * len(items[r.item_id][1].encode()) for r in found)
 
 
+def test_short_items_count_unedited_and_as_whole_words(spark):
+    items = [(1, "What is the capital?"), (2, "中文问题"), (3, "ab"), (4, "ab"), (5, " \n")]
+    docs = [(1, "so: what is\nTHE capital?"), (2, "whatwhat is the capital?"), (3, "Xwhat is the capital?"), (4, "what is a capital?"), (5, "前中文问题后"), (6, "cab abc"), (7, "ab"), (8, "a"), (9, "b")]
+    found = find_leaks(spark.createDataFrame(docs, "doc_id bigint, text string").coalesce(1), spark.createDataFrame(items, "item_id bigint, text string"))
+    assert sorted((r.doc_id, r.item_id, r.start, r.length, r.edits) for r in found.collect()) == [(1, 1, 4, 20, 0), (5, 2, 3, 12, 0), (7, 3, 0, 2, 0), (7, 4, 0, 2, 0)]
+
+
+def test_samples_keep_every_class(spark):
+    rows = spark.range(6000).selectExpr("id", "if(id < 3000, 0, id) as kind", "id as extra")
+    kept = bounded_sample(rows, "id", "kind", 4000)
+    assert kept.columns == ["id", "kind", "extra"] and kept.where("kind > 0").count() == 3000 and kept.where("kind = 0").count() < 20
+
+
 def test_edit_distance_equals_the_table():
     rng = random.Random(2)
     for _ in range(300):
