@@ -8,6 +8,7 @@ outputs (predictions, residuals, leverages) are then plain column expressions.
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -46,6 +47,33 @@ def solve_normal(g: np.ndarray, c: np.ndarray, ridge: float = 0.0) -> np.ndarray
     return sol
 
 
+def _triangles(width: int):
+    """Per task, the triangular factor of all its rows ``r``, one row each."""
+    def run(batches):
+        factor = np.empty((0, width))
+        for batch in batches:
+            rows = batch.column("r").flatten().to_numpy(zero_copy_only=False).reshape(-1, width)
+            factor = np.linalg.qr(np.vstack([factor, rows]), mode="r")
+        yield pa.RecordBatch.from_arrays([pa.array(factor.tolist(), pa.list_(pa.float64()))], names=["r"])
+    return run
+
+
+def least_squares(df: DataFrame, features: list[Column], y: Column, merge_tasks: int = 16) -> np.ndarray:
+    """Intercept and coefficients by a distributed QR factorisation.
+
+    Unlike the normal equations it doesn't square the condition number, so high powers of a
+    feature keep their digits.  Each task reduces its rows to one small triangle, and a few
+    tasks merge those before the driver solves the last one.
+    """
+    width = len(features) + 2
+    rows = df.select(F.array(*[c.cast("double") for c in (F.lit(1.0), *features, y)]).alias("r"))
+    merged = rows.mapInArrow(_triangles(width), "r array<double>").repartition(merge_tasks).mapInArrow(_triangles(width), "r array<double>")
+    factor = np.linalg.qr(np.array([r["r"] for r in merged.collect()]).reshape(-1, width), mode="r")
+    scale = np.linalg.norm(factor[:, :-1], axis=0)
+    scale[scale == 0] = 1.0
+    return np.linalg.lstsq(factor[:, :-1] / scale, factor[:, -1], rcond=None)[0] / scale
+
+
 def linear_predictor(coef, features: list[Column]) -> Column:
     expr = F.lit(float(coef[0]))
     for b, f in zip(coef[1:], features):
@@ -120,10 +148,14 @@ def tree_leaves(model, features: list[str]) -> list[dict[str, tuple[float | None
     return leaves
 
 
+#: Rows per gradient step.
+BATCH_ROWS = 8
+
+
 def parallel_sgd(df: DataFrame, feature_cols: list[str], label: str, loss: str, epochs: int = 5,
                  lam: float = 1e-4, epsilon: float = 0.0, eta0: float = 0.05, seed: int = 42,
                  init: np.ndarray | None = None) -> np.ndarray:
-    """Linear model ``[b, w...]`` by SGD run in every partition, then averaged per epoch.
+    """Linear model ``[b, w...]`` by mini-batch SGD run in every partition, then averaged per epoch.
 
     Each epoch is one Spark job: every partition makes one pass over its own rows from the
     current averaged weights (parameter mixing, Zinkevich et al., 2010), and the driver
@@ -149,20 +181,21 @@ def parallel_sgd(df: DataFrame, feature_cols: list[str], label: str, loss: str,
             for pdf in batches:
                 X = pdf[feature_cols].to_numpy(dtype=float)
                 y = pdf["__y"].to_numpy(dtype=float)
-                for i in rng.permutation(len(y)):
-                    t += 1
-                    eta = eta0 / (1.0 + eta0 * lam * t)
-                    x = X[i]
+                order = rng.permutation(len(y))
+                for start in range(0, len(y), BATCH_ROWS):
+                    rows = order[start:start + BATCH_ROWS]
+                    t += len(rows)
+                    eta = eta0 * len(rows) / (1.0 + eta0 * lam * t)
+                    x, target = X[rows], y[rows]
                     f = w[0] + x @ w[1:]
                     if loss == "hinge":
-                        g = -y[i] if y[i] * f < 1.0 else 0.0
+                        g = np.where(target * f < 1.0, -target, 0.0)
                     elif loss == "epsilon":
-                        r = y[i] - f
-                        g = -1.0 if r > epsilon else (1.0 if r < -epsilon else 0.0)
+                        g = np.where(np.abs(target - f) > epsilon, np.sign(f - target), 0.0)
                     else:
-                        g = f - y[i]
-                    w[1:] -= eta * (lam * w[1:] + g * x)
-                    w[0] -= eta * g
+                        g = f - target
+                    w[1:] -= eta * (lam * w[1:] + g @ x / len(rows))
+                    w[0] -= eta * g.mean()
                 n += len(y)
             if n:
                 yield pd.DataFrame([[n, *w]], columns=["n"] + [f"w{i}" for i in range(k + 1)])

@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 
 WORD_PATTERN = r"[\p{L}\p{N}]+"
 
+#: A Unicode noncharacter, never part of a text, that marks matches.
+MATCH_MARK = "\uffff"
+
 
 def token_array(text: Column, min_len: int = 1, stop_words=None) -> Column:
     """Lower-cased word runs of ``text`` as an array, without short and stop words."""
@@ -150,23 +153,18 @@ def regex_matches(docs: DataFrame, pattern: str = "[0-9]+", id_col: str = "doc_i
                   text_col: str = "text") -> DataFrame:
     """Every non-empty, non-overlapping match with its 0-based code-point span.
 
-    ``split`` and ``regexp_extract_all`` walk the same Java matcher, so match i starts
-    after pieces 0..i and matches 0..i-1; a running sum over the document's matches
-    turns those lengths into offsets.  The pattern must not match the empty string.
+    Each match is set off by a character that Unicode keeps free for such internal use, so
+    splitting there gives the text between matches and the matches in turn, and a running sum
+    of their lengths gives the spans.  Texts must not hold that character, and identifiers
+    must be unique.
     """
-    text = F.coalesce(F.col(text_col), F.lit(""))
-    base = docs.select(F.col(id_col),
-                       F.regexp_extract_all(text, F.lit(pattern), 0).alias("__m"),
-                       F.split(text, pattern, -1).alias("__p"))
-    base = base.where(F.size("__m") > 0)
-    ex = base.select(F.col(id_col), F.posexplode("__m").alias("__i", "match"), F.col("__p"))
-    step = F.char_length(F.get(F.col("__p"), F.col("__i"))) + F.char_length("match")
-    w = (Window.partitionBy(id_col).orderBy("__i")
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    ex = ex.withColumn("__end", F.sum(step).over(w))
-    return ex.select(F.col(id_col),
-                     (F.col("__end") - F.char_length("match")).cast("int").alias("start"),
-                     F.col("__end").cast("int").alias("end"), "match")
+    # the guard keeps empty matches from splitting a character outside the basic plane
+    marked = F.regexp_replace(F.col(text_col), rf"(?![\uDC00-\uDFFF])(?:{pattern})", f"{MATCH_MARK}$0{MATCH_MARK}")
+    pieces = docs.where(F.col(text_col).rlike(pattern)).select(F.col(id_col), F.posexplode(F.split(marked, MATCH_MARK, -1)).alias("__i", "__piece")).select(
+        F.col(id_col), "__i", F.char_length("__piece").alias("__n"), F.when(F.col("__i") % 2 == 1, F.col("__piece")).alias("match"))
+    w = Window.partitionBy(id_col).orderBy("__i").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return pieces.withColumn("__end", F.sum("__n").over(w)).where("match <> ''").select(
+        F.col(id_col), (F.col("__end") - F.col("__n")).cast("int").alias("start"), F.col("__end").cast("int").alias("end"), "match")
 
 
 def sentence_table(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.hashing import md5_u32, row_key, TWO_32
 from tessera.operators import relational as REL
-from tessera.sources.tables import read_table, write_table
+from tessera.sources.tables import read_table, write_table, written_table
 
 COUNT_FEATURES = [
     "duration", "src_bytes", "dst_bytes", "land", "wrong_fragment", "urgent", "hot", "num_failed_logins",
@@ -98,6 +98,11 @@ def write_connections(spark: SparkSession, base_dir: str, out_dir: str) -> dict:
             "rejected": spark.read.parquet(f"{out_dir}/connection_rejects").count()}
 
 
+def save_connections(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the valid connection records and the invalid ones; returns the first table as written."""
+    return written_table(write_connections, spark, base_dir, "connections", out_dir)
+
+
 def attack_family_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     c = raw_connections(spark, base_dir)
     return (c.groupBy("attack_type").agg(F.count(F.lit(1)).alias("n"))
@@ -266,8 +271,13 @@ def stratified_split(df: DataFrame, label: str, share: float = 0.7, seed: int =
     return idx.withColumn("side", F.when(F.col("__i") < cut, "train").otherwise("test")).drop("__h", "__i", "__gsize")
 
 
-def stratified_split_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    split = stratified_split(families(raw_connections(spark, base_dir)), "family")
+def write_stratified_split(spark: SparkSession, base_dir: str, out_dir: str) -> None:
+    write_table(stratified_split(families(raw_connections(spark, base_dir)), "family"), f"{out_dir}/connections_split")
+
+
+def stratified_split_counts(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write every record with its ``side``; returns the number of rows per family and side."""
+    split = written_table(write_stratified_split, spark, base_dir, "connections_split", out_dir)
     return split.groupBy("family", "side").agg(F.count(F.lit(1)).alias("rows"))
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tessera.functions.hashing import in_share
 from tessera.functions.mail import mail_token_array
 from tessera.operators.evaluation import class_report, confusion_matrix
-from tessera.sources.tables import read_table, spread, write_table
+from tessera.sources.tables import read_table, spread, write_table, written_table
 
 MAIL_STOP_WORDS = ["and", "are", "but", "can", "for", "from", "not", "that", "the", "they", "this", "was",
                    "will", "with", "you"]
@@ -52,6 +52,11 @@ def write_mail_corpus(spark: SparkSession, base_dir: str, out_dir: str) -> dict:
             (("labelled", "mail_corpus"), ("unlabelled", "mail_unlabelled"), ("missing", "mail_index_missing"))}
 
 
+def save_mail_corpus(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the labelled messages, those without a label, and index lines without a message; returns the first table as written."""
+    return written_table(write_mail_corpus, spark, base_dir, "mail_corpus", out_dir)
+
+
 def tokens_of(corpus: DataFrame, stop_words=MAIL_STOP_WORDS) -> DataFrame:
     """``(path, token, n)`` per message and distinct token."""
     return (spread(corpus).select("path", F.explode(mail_token_array(F.col("raw"), stop_words)).alias("token"))
@@ -97,7 +102,11 @@ def spam_blacklist_predictions(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def naive_bayes_predictions(msgs: DataFrame, toks: DataFrame) -> DataFrame:
-    """Multinomial naive Bayes with add-one smoothing over the training vocabulary."""
+    """Multinomial naive Bayes with add-one smoothing over the training vocabulary.
+
+    Where all training messages are of one class, so are all predictions, with infinite log-odds;
+    without training messages the log-odds are 0.
+    """
     train = toks.where("is_train")
     per_term = train.groupBy(F.col("token")).agg(
         F.sum(F.when(F.col("is_spam") == 1, F.col("n")).otherwise(0)).alias("c1"),
@@ -105,7 +114,8 @@ def naive_bayes_predictions(msgs: DataFrame, toks: DataFrame) -> DataFrame:
     tot = per_term.agg(F.count(F.lit(1)).alias("v"), F.sum("c1").alias("t1"), F.sum("c0").alias("t0")).first()
     pri = msgs.where("is_train").agg(F.count_if(F.col("is_spam") == 1).alias("s"), F.count(F.lit(1)).alias("n")).first()
     v, t1, t0 = tot["v"] or 0, tot["t1"] or 0, tot["t0"] or 0
-    prior = math.log(pri["s"] / pri["n"]) - math.log((pri["n"] - pri["s"]) / pri["n"])
+    spam, ham = pri["s"], pri["n"] - pri["s"]
+    prior = math.log(spam / ham) if spam and ham else math.inf if spam else -math.inf if ham else 0.0
     ll = per_term.select("token", (F.log((F.col("c1") + 1) / F.lit(float(t1 + v)))
                                    - F.log((F.col("c0") + 1) / F.lit(float(t0 + v)))).alias("llr"))
     test_toks = toks.where(~F.col("is_train")).join(ll, "token")

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.sources.records import INT_MAX, digits_up_to, split_records
-from tessera.sources.tables import read_table, write_table
+from tessera.sources.tables import read_table, write_table, written_table
 
 RECORD_COLUMNS = ["dump_hour", "project", "title", "hits", "size"]
 
@@ -44,6 +44,11 @@ def write_pageviews(spark: SparkSession, base_dir: str, out_dir: str) -> dict:
     return {"read": read_back + rejected, "kept": read_back, "rejected": rejected}
 
 
+def save_pageviews(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the valid page-view records and the malformed lines; returns the first table as written."""
+    return written_table(write_pageviews, spark, base_dir, "pageviews", out_dir)
+
+
 def pageview_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     pv = load_pageviews(spark, base_dir)
     return pv.agg(F.count(F.lit(1)).alias("records"), F.min("size").alias("min_size"),

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators.joins import bounded_broadcast
 from tessera.operators.similarity import similar_items
-from tessera.sources.tables import read_table, write_table
+from tessera.sources.tables import read_table, write_table, written_table
 
 RATING_SCHEMA = "user_id bigint, movie_id bigint, rating int, rated_at bigint"
 MOVIE_SCHEMA = "movie_id bigint, title string, genres string, release_date string"
@@ -52,6 +52,11 @@ def write_clean_ratings(spark: SparkSession, base_dir: str, out_dir: str) -> dic
             "rejected": spark.read.parquet(f"{out_dir}/rating_rejects").count()}
 
 
+def save_clean_ratings(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the cleaned ratings and the rejected rows; returns the first table as written."""
+    return written_table(write_clean_ratings, spark, base_dir, "ratings_clean", out_dir)
+
+
 def rating_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
     return _ratings(spark, base_dir).groupBy("rating").agg(F.count(F.lit(1)).alias("n"))
 

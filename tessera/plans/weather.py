@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.sources.tables import read_table, write_table
+from tessera.sources.tables import read_table, write_table, written_table
 
 READING_SCHEMA = ("station string, obs_date string, element string, value int, m_flag string, "
                   "q_flag string, s_flag string, obs_time string")
@@ -60,6 +60,11 @@ def write_clean_weather(spark: SparkSession, base_dir: str, out_dir: str) -> dic
             "rejected": spark.read.parquet(f"{out_dir}/reading_rejects").count()}
 
 
+def save_clean_weather(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the cleaned readings and the rows with impossible dates; returns the first table as written."""
+    return written_table(write_clean_weather, spark, base_dir, "readings_clean", out_dir)
+
+
 def describe(df: DataFrame, value: str, by: list[str]) -> DataFrame:
     """Count, mean, sample deviation, min, interpolated quartiles and max per group.
 

@@ -24,8 +24,7 @@ def _fit_poly(rows: DataFrame, degree: int):
     else:
         x = F.col("lag1").cast("double")
     feats = RG.polynomial_columns(x, degree)
-    n, g, c, _yy = RG.design_moments(rows, feats, F.col("tmax"))[None]
-    return RG.solve_normal(g, c), feats
+    return RG.least_squares(rows, feats, F.col("tmax")), feats
 
 
 def linear_regression_fit(spark: SparkSession, base_dir: str, degree: int = 1) -> DataFrame:

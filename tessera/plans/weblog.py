@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.logs import parse_log_line
-from tessera.sources.tables import read_table, write_table
+from tessera.sources.tables import read_table, write_table, written_table
 
 LINE_SCHEMA = "file_name string, line_no bigint, arrived_at timestamp, line string"
 RECORD_COLUMNS = ["file_name", "line_no", "host", "ts", "method", "endpoint", "protocol", "status", "content_size"]
@@ -45,6 +45,11 @@ def write_access_log(spark: SparkSession, base_dir: str, out_dir: str) -> dict:
     return {"kept": kept, "rejected": rejected}
 
 
+def save_access_log(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the request records and the rejected lines; returns the first table as written."""
+    return written_table(write_access_log, spark, base_dir, "requests", out_dir)
+
+
 def top_hosts(spark: SparkSession, base_dir: str, n: int = 10) -> DataFrame:
     """The ``n`` hosts with the most requests, ties by host."""
     recs = parse_access_log(spark, base_dir)

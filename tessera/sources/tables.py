@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tessera.session import scratch_path
+
 
 def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
@@ -52,6 +54,16 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", sep: str = ",",
         raise ValueError(f"unknown format {fmt!r}")
 
 
+def written_table(write, spark: SparkSession, base_dir: str, name: str, out_dir: str | None = None) -> DataFrame:
+    """Run a job ``write(spark, base_dir, out_dir)`` and return the table ``name`` that it wrote.
+
+    Without ``out_dir`` the job writes to a fresh folder below the session's shared one.
+    """
+    out_dir = out_dir or scratch_path(spark, name)
+    write(spark, base_dir, out_dir)
+    return spark.read.parquet(f"{out_dir}/{name}")
+
+
 def spread(df: DataFrame, min_partitions: int | None = None, key: str | None = None) -> DataFrame:
     """Round-robin ``df`` over the cluster only when it arrives in fewer splits than cores.
 

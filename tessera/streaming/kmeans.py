@@ -4,17 +4,19 @@ Each clock hour of arrivals is one update: points go to the nearest centre, and
 with weight n that receives m points summing to s becomes ``(c n a + s) / (n a + m)`` with
 weight ``n a + m``.  The centres after every hour are written per micro-batch under the
 batch id, so a replayed batch recomputes from the previous batch's state and overwrites
-its own output: each update is applied exactly once.
+its own output: each update is applied exactly once.  The last hour's points are kept too;
+when the next batch brings more of them, that hour is computed again as a whole.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.points import nearest, train_point
 from tessera.sources.tables import stream_table
 
+POINT_SCHEMA = "hour timestamp, income double, age double"
 HISTORY_SCHEMA = "hour timestamp, cluster int, income double, age double, weight double"
 
 
@@ -32,16 +34,32 @@ def _batches(spark, state_dir):
                   if s.getPath().getName().startswith("batch="))
 
 
+def read_history(spark: SparkSession, state_dir: str, before: int | None = None) -> DataFrame:
+    """Centres after every hour as the latest batch (with an id below ``before``) left them.
+
+    The starting centres have a null hour.
+    """
+    paths = [f"{state_dir}/batch={b:012d}" for b in _batches(spark, state_dir) if before is None or b < before]
+    if not paths:
+        return spark.createDataFrame([], HISTORY_SCHEMA)
+    rows = spark.read.schema(HISTORY_SCHEMA + ", batch bigint").option("basePath", state_dir).parquet(*paths)
+    latest = F.max("batch").over(Window.partitionBy("hour"))
+    return rows.withColumn("latest", latest).where("batch = latest").select("hour", "cluster", "income", "age", "weight")
+
+
 def load_state(spark: SparkSession, state_dir: str, before: int):
-    """Centres and weights after the last committed batch with id < ``before``."""
-    ids = [b for b in _batches(spark, state_dir) if b < before]
-    if not ids:
+    """Where the batch ``before`` goes on: centres and weights ahead of the last hour, and that hour's points.
+
+    The last hour stays open, since more of its points may arrive in a later batch.
+    """
+    rows = read_history(spark, state_dir, before).collect()
+    if not rows:
         return None
-    rows = (spark.read.schema(HISTORY_SCHEMA).parquet(f"{state_dir}/batch={ids[-1]:012d}")
-            .orderBy(F.col("hour").desc(), "cluster").collect())
-    last = rows[0]["hour"]
-    cur = sorted((r for r in rows if r["hour"] == last), key=lambda r: r["cluster"])
-    return [(r["income"], r["age"]) for r in cur], [r["weight"] for r in cur]
+    hours = sorted({r["hour"] for r in rows if r["hour"] is not None})
+    held = sorted((r for r in rows if r["hour"] == (hours[-2] if len(hours) > 1 else None)), key=lambda r: r["cluster"])
+    last = [b for b in _batches(spark, state_dir) if b < before][-1]
+    points = spark.read.schema(POINT_SCHEMA).parquet(f"{state_dir}/open/{last:012d}")
+    return [(r["income"], r["age"]) for r in held], [r["weight"] for r in held], points
 
 
 def update_batch(points: DataFrame, centres, weights, decay: float = 1.0):
@@ -116,20 +134,26 @@ def kmeans_batch_writer(state_dir: str, k: int = 5, decay: float = 1.0, in_task_
         pts = batch.select("arrived_at", "line", *train_point(F.col("line"))).where(
             F.col("income").isNotNull() & F.col("age").isNotNull()).withColumn(
             "hour", F.date_trunc("hour", "arrived_at")).cache()
-        state = load_state(spark, state_dir, batch_id)
+        if pts.isEmpty():
+            return
+        state, hist = load_state(spark, state_dir, batch_id), []
         if state is None:
-            state = initial_centres(pts, k)
-        centres, weights = state
-        hist = []
-        if pts.limit(in_task_rows + 1).count() <= in_task_rows:
-            hist = [tuple(r) for r in sequential_hours(pts, centres, weights, decay)]
+            centres, weights = initial_centres(pts, k)
+            hist = [(None, i, float(c[0]), float(c[1]), 0.0) for i, c in enumerate(centres)]
+            every = pts.select("hour", "income", "age")
         else:
-            for row in pts.select("hour").distinct().orderBy("hour").collect():
+            centres, weights, open_points = state
+            every = pts.select("hour", "income", "age").unionByName(open_points)
+        if every.limit(in_task_rows + 1).count() <= in_task_rows:
+            hist += [tuple(r) for r in sequential_hours(every, centres, weights, decay)]
+        else:
+            for row in every.select("hour").distinct().orderBy("hour").collect():
                 h = row["hour"]
-                centres, weights = update_batch(pts.where(F.col("hour") == h), centres, weights, decay)
+                centres, weights = update_batch(every.where(F.col("hour") == h), centres, weights, decay)
                 hist += [(h, i, float(c[0]), float(c[1]), float(w)) for i, (c, w) in enumerate(zip(centres, weights))]
-        if hist:
-            spark.createDataFrame(hist, HISTORY_SCHEMA).write.mode("overwrite").parquet(f"{state_dir}/batch={batch_id:012d}")
+        last = max(h for h, *_ in hist if h is not None)
+        every.where(F.col("hour") == F.lit(last)).write.mode("overwrite").parquet(f"{state_dir}/open/{batch_id:012d}")
+        spark.createDataFrame(hist, HISTORY_SCHEMA).write.mode("overwrite").parquet(f"{state_dir}/batch={batch_id:012d}")
         pts.unpersist()
     return write
 
@@ -138,12 +162,10 @@ def run_streaming_kmeans(spark: SparkSession, source_dir: str, file_glob: str, c
                          k: int = 5, decay: float = 1.0) -> DataFrame:
     """Consume the training feed and return the centre history ``(hour, cluster, income, age, weight)``.
 
-    All files that wait form one micro-batch, so an hour spread over several of them is one update.
+    An hour is one update, also where its points arrive in several files, batches or runs.
     """
     stream = stream_table(spark, source_dir, file_glob, "arrived_at timestamp, feed string, line string")
     q = (stream.where(F.col("feed") == "train").writeStream.option("checkpointLocation", checkpoint)
          .foreachBatch(kmeans_batch_writer(state_dir, k, decay)).trigger(availableNow=True).start())
     q.awaitTermination()
-    if not _batches(spark, state_dir):
-        return spark.createDataFrame([], HISTORY_SCHEMA)
-    return spark.read.schema(HISTORY_SCHEMA).parquet(state_dir).select("hour", "cluster", "income", "age", "weight")
+    return read_history(spark, state_dir)

@@ -60,6 +60,27 @@ def test_stream_scores_use_current_centres(spark):
         assert c == int(((C - np.array([x, y])) ** 2).sum(1).argmin())
 
 
+def test_an_hour_in_several_runs_is_one_update(spark, tmp_path):
+    """The feed is cut in the middle of hours; each run takes up the files that have arrived since."""
+    base = sf_dir("sf0.001")
+    lines = spark.read.parquet(f"{base}/point_lines.parquet").orderBy("arrived_at", "line").toPandas()
+    folder, work = tmp_path / "feed", str(tmp_path / "work")
+    (folder / "point_lines.parquet").mkdir(parents=True)
+    cuts = [0, len(lines) // 3, len(lines) // 3 + 2, len(lines) // 2, len(lines)]
+    for part, (a, b) in enumerate(zip(cuts, cuts[1:])):
+        lines.iloc[a:b].to_parquet(folder / "point_lines.parquet" / f"part-{part}.parquet", coerce_timestamps="us")
+        history = PT.centre_history(spark, str(folder), work)
+    want = PT.centre_history(spark, base).toPandas().sort_values(["hour", "cluster"])
+    got = history.toPandas().sort_values(["hour", "cluster"])
+    assert list(got.hour) == list(want.hour) and np.allclose(got[["income", "age", "weight"]], want[["income", "age", "weight"]])
+
+
+def test_scores_survive_a_restart(spark, tmp_path):
+    base, work = sf_dir("sf0.001"), str(tmp_path)
+    first = sorted(map(tuple, PT.stream_point_scores(spark, base, work).collect()))
+    assert first and first == sorted(map(tuple, PT.stream_point_scores(spark, base, work).collect()))
+
+
 def test_streaming_restart_is_idempotent(spark, tmp_path):
     base = sf_dir("sf0.001")
     ck, st = str(tmp_path / "ck"), str(tmp_path / "state")

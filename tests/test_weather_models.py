@@ -12,6 +12,18 @@ def test_linear_fit_matches_sql_slope(spark, data_dir):
     assert abs(got["x1"] - want["s"][0]) < 1e-9 and abs(got["intercept"] - want["i"][0]) < 1e-8
 
 
+def test_high_degree_fits_as_well_as_numpy(spark, data_dir):
+    from tessera.plans.weather import tmax_lag_features
+    pdf = tmax_lag_features(spark, data_dir).select("tmax", "lag1").toPandas()
+    x = (pdf.lag1 - pdf.lag1.mean()) / pdf.lag1.std(ddof=0)
+    for degree in (3, 15):
+        powers = np.vander(x, degree + 1, increasing=True)
+        want = np.linalg.lstsq(powers, pdf.tmax, rcond=None)[0]
+        got = np.array([r.coefficient for r in M.linear_regression_fit(spark, data_dir, degree).collect()])
+        errors = [((powers @ c - pdf.tmax) ** 2).sum() for c in (got, want)]
+        assert errors[0] <= errors[1] * (1 + 1e-6) and np.allclose(got, want, rtol=1e-3, atol=1e-3 * abs(want).max())
+
+
 def test_metrics_and_loo(spark, data_dir):
     m = M.regression_metrics(spark, data_dir).first()
     assert abs(m.rmse ** 2 - m.mse) < 1e-9 and 0 < m.r2 < 1
