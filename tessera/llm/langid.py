@@ -9,6 +9,7 @@ text is rejected.
 
 from __future__ import annotations
 
+import zlib
 from dataclasses import dataclass
 
 import numpy as np
@@ -77,15 +78,15 @@ def _sample_features(n_buckets: int):
     def run(batches):
         for batch in batches:
             data, offsets = flat_text(batch.column("text"))
-            ids, counts = [], []
+            ids, shares = [], []
             for a, b in zip(offsets[:-1], offsets[1:]):
                 hashed = subword_buckets(data[a:b], np.array([0, b - a]), n_buckets)
                 c = np.bincount(np.concatenate(list(hashed)), minlength=n_buckets + 1)[:n_buckets]
                 found = np.flatnonzero(c)
                 ids.append(found.astype(np.uint32).tobytes())
-                counts.append(c[found].astype(np.float32).tobytes())
+                shares.append((c[found] / max(1, c.sum())).astype(np.float32).tobytes())
             yield pa.RecordBatch.from_arrays(
-                [batch.column("lang"), pa.array(ids, pa.binary()), pa.array(counts, pa.binary())], names=["lang", "ids", "counts"])
+                [batch.column("lang"), pa.array(ids, pa.binary()), pa.array(shares, pa.binary())], names=["lang", "ids", "shares"])
     return run
 
 
@@ -96,17 +97,16 @@ def fit_language_model(docs: DataFrame, text_col: str = "text", lang_col: str =
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).where(
         F.col("lang").isNotNull() & (F.length("text") > 0))
     sample = (bounded_sample(rows, "doc_id", "lang", max_rows).select("text", "lang")
-              .mapInArrow(_sample_features(n_buckets), "lang string, ids binary, counts binary").collect())
-    if not sample:
+              .mapInArrow(_sample_features(n_buckets), "lang string, ids binary, shares binary").toArrow())
+    if not sample.num_rows:
         return None
     rng = np.random.default_rng(seed)
-    sample = sorted(sample, key=lambda r: (r["lang"], r["ids"]))
-    languages = sorted({r["lang"] for r in sample})
-    texts = []
-    for r in sample:
-        counts = np.frombuffer(r["counts"], np.float32)
-        if len(counts):
-            texts.append((np.frombuffer(r["ids"], np.uint32), counts / counts.sum(), languages.index(r["lang"])))
+    names = sample.column("lang").to_pylist()
+    languages = sorted(set(names))
+    # views into the sample's few large buffers, in an order that doesn't depend on partitions
+    ids, shares = ([np.frombuffer(v.as_buffer(), t) for v in sample.column(c)] for c, t in (("ids", np.uint32), ("shares", np.float32)))
+    order = sorted(range(len(names)), key=lambda i: (names[i], zlib.crc32(ids[i]), zlib.crc32(shares[i])))
+    texts = [(ids[i], shares[i], languages.index(names[i])) for i in order if len(ids[i])]
     order = rng.permutation(len(texts))
     held = order[:len(order) // 5]
     train = order[len(order) // 5:]
@@ -142,7 +142,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel | None, text_col: s
     """``keep`` columns plus ``lang_pred``, ``score`` and ``accepted`` for every text.
 
     Null, empty and letterless texts give ``und`` with score 0 and are not accepted; so do all
-    texts when there is no model.  Long texts are read whole.
+    texts when there is no model.  Long texts are read whole, repeated rows are judged alike, and
+    of equally likely languages the first by name is taken.  ``keep`` must not name the new columns.
     """
     source = docs.select(*keep, F.col(text_col).alias("__text"))
     schema = source.drop("__text").schema.add("lang_pred", "string").add("score", "double").add("accepted", "boolean")

@@ -216,7 +216,8 @@ def score_texts(docs: DataFrame, training, id_col: str = "doc_id", text_col: str
 
     ``training`` is the condition that marks the rows to learn from; the others are scored as
     unseen text.  Null texts count as empty and consist of their end token.  An empty training
-    set leaves uniform word and class probabilities.
+    set leaves uniform word and class probabilities.  Repeated rows count and are scored each on
+    their own, and texts of any length are read whole.
     """
     spark = docs.sparkSession
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"), training.alias("training"))

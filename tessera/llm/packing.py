@@ -84,7 +84,8 @@ def pack_documents(docs: DataFrame, tokenizer_dir: str, id_col: str = "doc_id",
     """One row per piece: the document, where the piece starts in it, and its sequence and offset there.
 
     A null text counts as empty and packs as its end token alone; repeated rows are packed
-    each on their own.  An empty table gives no rows.
+    each on their own.  Texts longer than a sequence are cut into several pieces, whatever their
+    length.  An empty table gives no rows.
     """
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     n_groups = group_count(rows, "text", group_bytes)

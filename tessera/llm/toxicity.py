@@ -241,7 +241,10 @@ def fit_toxicity_model(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text", keep: tuple[str, ...] = ()) -> DataFrame:
-    """``keep`` columns plus ``score`` for every whole text; null and empty texts get the score of no hits."""
+    """``keep`` columns plus ``score`` for every whole text; null and empty texts get the score of no hits.
+
+    Texts may have any length, equal ones score alike, and ``keep`` must not name the new column.
+    """
     source = docs.select(*keep, F.col(text_col).alias("__text"))
     schema = source.drop("__text").schema.add("score", "double")
 
