@@ -90,21 +90,11 @@ def _sample_features(n_buckets: int):
     return run
 
 
-def fit_language_model(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", id_col: str = "doc_id",
-                       max_rows: int = 4000, n_buckets: int = 1 << 14, dim: int = 16, epochs: int = 6,
-                       rate: float = 0.5, seed: int = 5) -> LanguageModel | None:
-    """Train on at most about ``max_rows`` labelled rows, evenly over the languages; None without labelled text."""
-    rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).where(
-        F.col("lang").isNotNull() & (F.length("text") > 0))
-    sample = (bounded_sample(rows, "doc_id", "lang", max_rows).select("text", "lang")
-              .mapInArrow(_sample_features(n_buckets), "lang string, ids binary, shares binary").toArrow())
-    if not sample.num_rows:
-        return None
+def train_model(names: list[str], ids: list[np.ndarray], shares: list[np.ndarray], n_buckets: int, dim: int, epochs: int, rate: float, seed: int) -> LanguageModel:
+    """Fit embeddings and softmax on texts given by their language, n-gram buckets and the buckets' shares."""
     rng = np.random.default_rng(seed)
-    names = sample.column("lang").to_pylist()
     languages = sorted(set(names))
-    # views into the sample's few large buffers, in an order that doesn't depend on partitions
-    ids, shares = ([np.frombuffer(v.as_buffer(), t) for v in sample.column(c)] for c, t in (("ids", np.uint32), ("shares", np.float32)))
+    # an order that doesn't depend on partitions
     order = sorted(range(len(names)), key=lambda i: (names[i], zlib.crc32(ids[i]), zlib.crc32(shares[i])))
     texts = [(ids[i], shares[i], languages.index(names[i])) for i in order if len(ids[i])]
     order = rng.permutation(len(texts))
@@ -137,6 +127,40 @@ def fit_language_model(docs: DataFrame, text_col: str = "text", lang_col: str =
     return model
 
 
+def _train_in_task(**settings):
+    """Trains on all rows of a task and gives the model's arrays as one row."""
+    def run(batches):
+        names, ids, shares = [], [], []
+        for batch in batches:
+            names += batch.column("lang").to_pylist()
+            for column, kind, out in (("ids", np.uint32, ids), ("shares", np.float32, shares)):
+                out += [np.frombuffer(v.as_buffer(), kind) for v in batch.column(column)]
+        if names:
+            m = train_model(names, ids, shares, **settings)
+            yield pa.RecordBatch.from_pylist([{"languages": m.languages, "scores": m.scores.tobytes(), "bias": m.bias.tobytes(),
+                                               "temperature": m.temperature, "reject_below": m.reject_below}])
+    return run
+
+
+def fit_language_model(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", id_col: str = "doc_id",
+                       max_rows: int = 4000, n_buckets: int = 1 << 14, dim: int = 16, epochs: int = 6,
+                       rate: float = 0.5, seed: int = 5) -> LanguageModel | None:
+    """Train on at most about ``max_rows`` labelled rows, evenly over the languages; None without labelled text.
+
+    The bounded sample is trained on in one task, and only the model reaches the driver.
+    """
+    rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).where(
+        F.col("lang").isNotNull() & (F.length("text") > 0))
+    sample = bounded_sample(rows, "doc_id", "lang", max_rows).select("text", "lang").mapInArrow(_sample_features(n_buckets), "lang string, ids binary, shares binary")
+    fitted = sample.repartition(1).mapInArrow(_train_in_task(n_buckets=n_buckets, dim=dim, epochs=epochs, rate=rate, seed=seed),
+                                              "languages array<string>, scores binary, bias binary, temperature double, reject_below double").first()
+    if fitted is None:
+        return None
+    languages = list(fitted["languages"])
+    return LanguageModel(languages, np.frombuffer(fitted["scores"], np.float32).reshape(n_buckets, len(languages)), np.frombuffer(fitted["bias"], np.float32),
+                         fitted["temperature"], fitted["reject_below"])
+
+
 def identify_languages(docs: DataFrame, model: LanguageModel | None, text_col: str = "text",
                        keep: tuple[str, ...] = ()) -> DataFrame:
     """``keep`` columns plus ``lang_pred``, ``score`` and ``accepted`` for every text.
