@@ -97,24 +97,23 @@ def lexical_stats(tokens: DataFrame, by: str, term: str = "the") -> DataFrame:
                     (F.lit(100.0) * F.col("term_count") / F.col("tokens")).alias("term_pct")))
 
 
-def adjacent_pairs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                   min_len: int = 2, stop_words=None) -> DataFrame:
-    """``(w1, w2)`` for tokens at positions p and p + 1 of a document, built in the row."""
+def token_pairs(docs: DataFrame, text_col: str = "text", min_len: int = 2, stop_words=None) -> DataFrame:
+    """``(w1, w2)`` for every token and the one after it in its document; the last one has none."""
     arr = token_array(F.col(text_col), min_len, stop_words)
     nxt = F.slice(F.concat(arr, F.array(F.lit(None).cast("string"))), 2, F.size(arr))
-    pairs = F.filter(F.arrays_zip(arr.alias("w1"), nxt.alias("w2")), lambda p: p["w2"].isNotNull())
-    return docs.select(F.inline(pairs))
+    return docs.select(F.inline(F.arrays_zip(arr.alias("w1"), nxt.alias("w2"))))
 
 
-def collocations(docs: DataFrame, k: int = 10, score: str = "pmi", id_col: str = "doc_id",
-                 text_col: str = "text", min_len: int = 2, stop_words=None) -> DataFrame:
-    """Top-k adjacent pairs by PMI ``log2(n_xy N / (n_x n_y))`` or by count."""
-    arr = token_array(F.col(text_col), min_len, stop_words)
-    unigrams = (docs.select(F.explode(arr).alias("term"))
-                .groupBy("term").agg(F.count(F.lit(1)).alias("n")))
-    total = unigrams.select(F.sum("n")).scalar()
-    pairs = (adjacent_pairs(docs, id_col, text_col, min_len, stop_words)
-             .groupBy("w1", "w2").agg(F.count(F.lit(1)).alias("n_xy")))
+def collocations(docs: DataFrame, k: int = 10, score: str = "pmi", text_col: str = "text", min_len: int = 2, stop_words=None) -> DataFrame:
+    """Top-k adjacent pairs by PMI ``log2(n_xy N / (n_x n_y))`` or by count.
+
+    Every token is the first of exactly one pair, so the pair counts also give the word counts
+    and the total, and the texts are split once.
+    """
+    counted = token_pairs(docs, text_col, min_len, stop_words).groupBy("w1", "w2").agg(F.count(F.lit(1)).alias("n_xy"))
+    unigrams = counted.groupBy(F.col("w1").alias("term")).agg(F.sum("n_xy").alias("n"))
+    total = counted.select(F.sum("n_xy")).scalar()
+    pairs = counted.where(F.col("w2").isNotNull())
     u1 = unigrams.select(F.col("term").alias("w1"), F.col("n").alias("n_x"))
     u2 = unigrams.select(F.col("term").alias("w2"), F.col("n").alias("n_y"))
     scored = (pairs.join(u1, "w1").join(u2, "w2")
@@ -134,19 +133,16 @@ def concordance(docs: DataFrame, terms, width: int = 5, id_col: str = "doc_id",
     document is needed and only matching positions are emitted.
     """
     wanted = F.array(*[F.lit(t.lower()) for t in terms])
-    arr = token_array(F.col(text_col), min_len, stop_words)
-    hits = F.filter(F.transform(arr, lambda t, i: F.when(F.array_contains(wanted, t), i)),
-                    lambda i: i.isNotNull())
-    base = docs.select(F.col(id_col), arr.alias("__toks"), hits.alias("__hits"))
-    base = base.where(F.size("__hits") > 0)
-    ex = base.select(id_col, "__toks", F.explode("__hits").alias("pos"))
-    left_start = F.greatest(F.col("pos") - width, F.lit(0))
-    left = F.slice("__toks", left_start + 1, F.col("pos") - left_start)
-    right = F.slice("__toks", F.col("pos") + 2, F.lit(width))
-    return ex.select(F.get("__toks", F.col("pos")).alias("term"), F.col(id_col),
-                     F.col("pos").cast("int").alias("pos"),
-                     F.array_join(left, " ").alias("left"),
-                     F.array_join(right, " ").alias("right"))
+    arr = F.col("__toks")
+    places = F.filter(F.transform(arr, lambda t, i: F.when(F.array_contains(wanted, t), i)), lambda i: i.isNotNull())
+
+    def line(pos: Column) -> Column:
+        start = F.greatest(pos - width, F.lit(0))
+        return F.struct(F.get(arr, pos).alias("term"), pos.cast("int").alias("pos"), F.array_join(F.slice(arr, start + 1, pos - start), " ").alias("left"),
+                        F.array_join(F.slice(arr, pos + 2, F.lit(width)), " ").alias("right"))
+
+    return (docs.select(F.col(id_col), token_array(F.col(text_col), min_len, stop_words).alias("__toks"))
+            .select(id_col, F.inline(F.transform(places, line))).select("term", id_col, "pos", "left", "right"))
 
 
 def regex_matches(docs: DataFrame, pattern: str = "[0-9]+", id_col: str = "doc_id",

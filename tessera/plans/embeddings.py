@@ -9,6 +9,7 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -44,12 +45,13 @@ def matmul(a: DataFrame, b: DataFrame) -> DataFrame:
             .groupBy("i", "k").agg(F.sum(F.col("v") * F.col("w")).alias("v")))
 
 
-def row_products(rows: DataFrame, blocks: int = 8) -> DataFrame:
-    """``A A^T`` for rows stored as arrays: a replicated join on row-block pairs.
+def row_products(rows: DataFrame, block_rows: int = 512) -> DataFrame:
+    """``A A^T`` for rows stored as arrays: a replicated join on pairs of blocks of about ``block_rows`` rows.
 
-    Every row goes to ``blocks`` block pairs on each side (an equi join, no nested loop);
-    each output cell is one JVM-side dot product of two arrays.
+    Every row meets each block once on either side (an equi join, no nested loop), and each
+    output cell is one JVM-side dot product of two arrays.
     """
+    blocks = max(1, -(-rows.count() // block_rows))
     b = F.pmod(F.xxhash64("i"), F.lit(blocks))
     seq = F.sequence(F.lit(0), F.lit(blocks - 1))
     left = rows.select("i", F.col("vec").alias("va"), b.alias("__b1"), F.explode(seq).alias("__b2"))
@@ -223,38 +225,42 @@ def bernoulli_naive_bayes(spark: SparkSession, base_dir: str, threshold: float =
     return scored.select("vec_id", "label", best[0].label.alias("prediction"), "score")
 
 
+def _nearest_rows(k: int):
+    """For every test row of a block, its ``k`` nearest training rows of another block, ties to the smaller identifier."""
+    def unpacked(rows):
+        vectors = rows.field("embedding").flatten().to_numpy(zero_copy_only=False).astype(float).reshape(len(rows), -1)
+        return rows.field("vec_id").to_numpy(), rows.field("label"), vectors
+
+    def run(batches):
+        for batch in batches:
+            for train, test in zip(batch.column("train"), batch.column("test")):
+                ids, labels, vectors = unpacked(train.values)
+                test_ids, test_labels, wanted = unpacked(test.values)
+                distances = [np.sqrt(((vectors - v) ** 2).sum(axis=1)) for v in wanted]
+                near = [np.lexsort((ids, d))[:k] for d in distances]
+                owner, chosen = np.repeat(np.arange(len(near)), [len(n) for n in near]), np.concatenate(near)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(test_ids[owner]), test_labels.take(pa.array(owner)), pa.array(ids[chosen]), labels.take(pa.array(chosen)),
+                     pa.array(np.concatenate([d[n] for d, n in zip(distances, near)]))], names=["vec_id", "label", "nb", "nb_label", "d"])
+    return run
+
+
 def knn_classifier(spark: SparkSession, base_dir: str, k: int = 3, block_rows: int = 1024) -> DataFrame:
-    """Exact k nearest training rows in 64-d, by blocks of training rows.
+    """Exact k nearest training rows in 64-d, block by block.
 
-    Training rows are packed into blocks of at most ``block_rows``; each test row meets
-    every block through an equi join on the block id, numpy keeps only its k nearest per
-    block, and a final per-row top-k merges the blocks.
+    Training and test rows are packed into blocks of about ``block_rows``; every two blocks
+    meet once, keep the ``k`` nearest per test row, and a final per-row top-k merges them.
     """
-    import pandas as pd
-    from tessera.operators.relational import row_index
-    e = split(_emb(spark, base_dir).where(F.col("embedding").isNotNull()))
-    train = row_index(e.where(F.col("is_train") & F.col("label").isNotNull()).select("vec_id", "embedding", "label"),
-                      [F.col("vec_id")], "__i")
-    blocks = (train.withColumn("blk", (F.col("__i") / block_rows).cast("long"))
-              .groupBy("blk").agg(F.collect_list(F.struct("vec_id", "label", "embedding")).alias("rows")))
-    nblk = blocks.count()
-    test = e.where(~F.col("is_train")).select("vec_id", "label", "embedding")
-    pairs = test.select("*", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(max(nblk - 1, 0)).cast("long"))).alias("blk")).join(blocks, "blk")
-
-    def near(batches):
-        for pdf in batches:
-            out = []
-            for vid, lab, emb, rows in zip(pdf["vec_id"], pdf["label"], pdf["embedding"], pdf["rows"]):
-                X = np.array([np.asarray(r["embedding"], dtype=float) for r in rows])
-                ids = np.array([r["vec_id"] for r in rows])
-                labs = np.array([r["label"] for r in rows])
-                d = np.sqrt(((X - np.asarray(emb, dtype=float)) ** 2).sum(1))
-                order = np.lexsort((ids, d))[:k]
-                for o in order:
-                    out.append((vid, lab, int(ids[o]), int(labs[o]), float(d[o])))
-            yield pd.DataFrame(out, columns=["vec_id", "label", "nb", "nb_label", "d"])
-
-    cand = pairs.mapInPandas(near, "vec_id long, label int, nb long, nb_label int, d double")
+    e = split(_emb(spark, base_dir).where(F.col("embedding").isNotNull())).select("vec_id", "label", "embedding", "is_train")
+
+    def blocks(rows: DataFrame, name: str) -> tuple[DataFrame, int]:
+        n = max(1, -(-rows.count() // block_rows))
+        return rows.groupBy(F.pmod(F.xxhash64("vec_id"), F.lit(n)).alias("block")).agg(F.collect_list(F.struct("vec_id", "label", "embedding")).alias(name)), n
+
+    train, n_train = blocks(e.where(F.col("is_train") & F.col("label").isNotNull()), "train")
+    test, _ = blocks(e.where(~F.col("is_train")), "test")
+    pairs = test.select("test", F.explode(F.sequence(F.lit(0), F.lit(n_train - 1))).alias("block")).join(train, "block")
+    cand = pairs.select("train", "test").mapInArrow(_nearest_rows(k), "vec_id long, label int, nb long, nb_label int, d double")
     w = Window.partitionBy("vec_id").orderBy("d", "nb")
     top = cand.withColumn("r", F.row_number().over(w)).where(F.col("r") <= k)
     votes = top.groupBy("vec_id", "label", "nb_label").agg(F.count(F.lit(1)).alias("c"))
@@ -287,21 +293,14 @@ def dbscan_points(spark: SparkSession, base_dir: str, eps: float = 0.02, min_poi
 
 def multi_density_dbscan(spark: SparkSession, base_dir: str, eps_list=(0.01, 0.02, 0.04), min_points: int = 4,
                          min_size: int = 20) -> DataFrame:
-    """DBSCAN at rising radii on the points not yet accepted; clusters of ``min_size`` or more are kept.
-
-    One radius join at the largest radius is computed once and filtered per level.
-    """
+    """DBSCAN at rising radii on the points not yet accepted; clusters of ``min_size`` or more are kept."""
     from tessera.session import ensure_checkpoint_dir
     ensure_checkpoint_dir(spark)
     pts = points(spark, base_dir).cache()
-    all_pairs = SP.radius_join(pts, pts, max(eps_list)).checkpoint()
     remaining = pts
     accepted = None
     for level, eps in enumerate(eps_list):
-        live = remaining.select("id")
-        pr = (all_pairs.where(F.col("distance") <= eps).join(live.select(F.col("id").alias("a")), "a", "left_semi")
-              .join(live.select(F.col("id").alias("b")), "b", "left_semi"))
-        lab = SP.dbscan(remaining, eps, min_points, pr).where(F.col("cluster") >= 0)
+        lab = SP.dbscan(remaining, eps, min_points).where(F.col("cluster") >= 0)
         sizes = lab.groupBy("cluster").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_size)
         acc = lab.join(sizes.select("cluster"), "cluster").select("id", "cluster", F.lit(level).alias("level")).checkpoint()
         accepted = acc if accepted is None else accepted.unionByName(acc)

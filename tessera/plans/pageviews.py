@@ -106,6 +106,18 @@ def the_title_counts(spark: SparkSession, base_dir: str) -> DataFrame:
                   F.count_if(starts & (F.col("project") != "en")).alias("the_titles_not_en"))
 
 
+def rising_pages(spark: SparkSession, base_dir: str, k: int = 10, hours: int = 168) -> DataFrame:
+    """Per project the ``k`` pages whose hits rose most from the ``hours`` before the last ``hours`` to these."""
+    views = load_pageviews(spark, base_dir)
+    latest = views.select(F.max("dump_hour")).scalar()
+    age = F.floor((F.unix_seconds(latest) - F.unix_seconds("dump_hour")) / (3600 * hours))
+    weeks = views.withColumn("age", age).where("age < 2").groupBy("project", "title").agg(*[
+        F.sum(F.when(F.col("age") == a, F.col("hits")).otherwise(0)).alias(name) for a, name in ((1, "hits_before"), (0, "hits_now"))])
+    order = Window.partitionBy("project").orderBy(F.desc("rise"), "title")
+    return (weeks.withColumn("rise", F.col("hits_now") - F.col("hits_before")).where("rise > 0").withColumn("rank", F.row_number().over(order))
+            .where(F.col("rank") <= k).select("project", "rank", "title", "hits_before", "hits_now", "rise"))
+
+
 def single_hit_share(spark: SparkSession, base_dir: str) -> DataFrame:
     pv = load_pageviews(spark, base_dir)
     return (pv.agg(F.count_if(F.col("hits") == 1).alias("single_hit_records"), F.count(F.lit(1)).alias("records"))
@@ -214,3 +226,12 @@ c AS (SELECT CASE WHEN b.w = 0 THEN 0 ELSE least(9, CAST(floor((size - b.lo) / b
              count(*) AS n FROM pv, b GROUP BY 1)
 SELECT g.bin, g.bin_lo, g.bin_hi, coalesce(c.n, 0) AS n FROM g LEFT JOIN c USING (bin)
 """
+
+RISING_PAGES_SQL = f"""
+WITH v AS ({PAGEVIEWS_SQL}), last AS (SELECT max(dump_hour) AS t FROM v),
+w AS (SELECT project, title, coalesce(sum(hits) FILTER (WHERE dump_hour <= t - INTERVAL 168 HOUR), 0)::BIGINT AS hits_before,
+             coalesce(sum(hits) FILTER (WHERE dump_hour > t - INTERVAL 168 HOUR), 0)::BIGINT AS hits_now
+      FROM v, last WHERE dump_hour > t - INTERVAL 336 HOUR GROUP BY ALL)
+SELECT project, row_number() OVER (PARTITION BY project ORDER BY hits_now - hits_before DESC, title)::INT AS rank, title, hits_before, hits_now,
+       hits_now - hits_before AS rise FROM w WHERE hits_now > hits_before QUALIFY rank <= 10
+"""

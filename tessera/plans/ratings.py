@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 
 from tessera.operators.joins import bounded_broadcast
 from tessera.operators.similarity import similar_items
+from tessera.session import scratch_path
 from tessera.sources.tables import read_table, write_table, written_table
 
 RATING_SCHEMA = "user_id bigint, movie_id bigint, rating int, rated_at bigint"
+TUNING = "rank int, regularisation double, validation_rmse double, chosen boolean, test_rmse double, baseline_rmse double"
 MOVIE_SCHEMA = "movie_id bigint, title string, genres string, release_date string"
 
 
@@ -96,7 +98,6 @@ def recommend(model, users: DataFrame, movies: DataFrame, k: int = 10) -> DataFr
 
 def movie_recommendations(spark: SparkSession, base_dir: str, users=None, model_dir: str | None = None) -> DataFrame:
     """Explicit ALS (rank 10, 5 iterations, reg 0.01) on clean ratings; ten picks per user."""
-    from tessera.session import scratch_path
     clean = clean_ratings(spark, base_dir).cache()
     model = fit_als(clean)
     model.write().overwrite().save(model_dir or scratch_path(spark, "models", "als"))
@@ -105,6 +106,40 @@ def movie_recommendations(spark: SparkSession, base_dir: str, users=None, model_
     return recommend(model, user_df, _movies(spark, base_dir))
 
 
+def split_by_time(clean: DataFrame, share: int = 10) -> DataFrame:
+    """Adds ``part``: each user's latest ``1/share`` of ratings is "test", as many before them "validation", the rest "train"."""
+    order = Window.partitionBy("user_id").orderBy("rated_at", "movie_id")
+    held = F.floor(F.count("movie_id").over(Window.partitionBy("user_id")) / share)
+    left = F.count("movie_id").over(Window.partitionBy("user_id")) - F.row_number().over(order)
+    return clean.withColumn("part", F.when(left < held, "test").when(left < 2 * held, "validation").otherwise("train"))
+
+
+def tune_recommender(spark: SparkSession, base_dir: str, ranks=(5, 10), regularisations=(0.01, 0.1, 0.3), out_dir: str | None = None) -> DataFrame:
+    """Validation error of every rank and regularisation, and the test error of the best model, which is saved.
+
+    Ratings of movies that the fitted rows don't hold are left out of the errors; an error
+    without ratings is null.
+    """
+    parts = split_by_time(clean_ratings(spark, base_dir)).cache()
+    train, validation, test = (parts.where(F.col("part") == p) for p in ("train", "validation", "test"))
+
+    def error(predicted: DataFrame, guess: str = "prediction") -> float | None:
+        return predicted.agg(F.sqrt(F.avg((F.col("rating") - F.col(guess)) ** 2))).first()[0]
+
+    found = [(rank, reg, error(fit_als(train, rank, reg=reg).transform(validation))) for rank in ranks for reg in regularisations] if not train.isEmpty() else []
+    if not found:
+        return spark.createDataFrame([], TUNING)
+    best = min(found, key=lambda f: (f[2] is None, f[2], f[0], f[1]))
+    fitted = parts.where("part <> 'test'")
+    model = fit_als(fitted, best[0], reg=best[1])
+    model.write().overwrite().save(f"{out_dir or scratch_path(spark, 'tuned_recommender')}/model")
+    mean = fitted.agg(F.avg("rating")).first()[0]
+    baseline = error(test.join(fitted.select("movie_id").distinct(), "movie_id", "left_semi").withColumn("mean", F.lit(mean)), "mean")
+    test_error = error(model.transform(test))
+    parts.unpersist()
+    return spark.createDataFrame([(*f, f == best, test_error if f == best else None, baseline) for f in found], TUNING)
+
+
 def similar_movies(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
     """For every movie the ``k`` movies most alike by who rated them and how, with titles."""
     ratings = clean_ratings(spark, base_dir).select(F.col("user_id").alias("user"), F.col("movie_id").alias("item"), F.col("rating").cast("double").alias("value"))

@@ -64,3 +64,17 @@ def test_delimited_and_labelled_files(spark, tmp_path):
     (tmp_path / "files" / "ham" / "m2.txt").write_bytes(b"meeting at noon")
     files = read_labelled_files(spark, str(tmp_path / "files"))
     assert {r.label for r in files.collect()} == {"spam", "ham"}
+
+
+def test_selected_and_sorted_rows(spark):
+    df = spark.createDataFrame([(3, "b", 1.0), (1, "b", 2.0), (2, "a", 3.0)], "id int, kind string, kind_score double")
+    assert R.select_columns(df, keep=["kind", "id"], rename={"id": "number"}).columns == ["kind", "number"]
+    assert R.select_columns(df, like="kind", drop=["kind"]).columns == ["kind_score"]
+    assert [r.id for r in R.sort_rows(df, [F.desc("kind")], "id").collect()] == [1, 3, 2]
+
+
+def test_rounding_letters_and_map_updates(spark):
+    df = spark.createDataFrame([(0.5, "abc", {"x": 1}), (1.5, "zb", {"y": 2}), (-2.5, None, None)], "v double, s string, m map<string,int>")
+    got = df.select(CO.round_half_even(F.col("v")).alias("r"), CO.third_letter(F.col("s")).alias("l"), CO.map_lookup(F.col("m"), "x").alias("x"),
+                    CO.map_update_existing(F.col("m"), "x", 9).alias("m")).collect()
+    assert [tuple(r) for r in got] == [(0.0, "c", 1, {"x": 9}), (2.0, "", None, {"y": 2}), (-2.0, None, None, None)]

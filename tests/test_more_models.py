@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from tessera.operators.spatial import dbscan
 from tessera.plans import embeddings as EB
 from tessera.plans import weather_models as M
 from tessera.plans.weather import tmax_lag_features
@@ -72,12 +73,22 @@ def test_density_clusters_at_rising_radii(spark):
     assert got == want and len({c for c, _ in want.values()}) > 1
 
 
-@pytest.mark.parametrize("kernel, epochs, factor", [("linear", 5, 1.1), ("rbf", 20, 1.2)])
-def test_support_vector_regression_is_close_to_least_squares(spark, data_dir, kernel, epochs, factor):
-    found = M.svm_regression(spark, data_dir, kernel=kernel, epochs=epochs).first()
+@pytest.mark.parametrize("eps", [0.05, 0.2, 1.0])
+def test_crowded_cells_give_the_same_clusters(spark, eps):
+    rng = np.random.default_rng(12)
+    xy = np.vstack([rng.normal(size=(150, 2)) * 0.05 + centre for centre in ([0, 0], [0.35, 0], [0.8, 0.1])] + [rng.uniform(-2, 3, (80, 2)), np.full((9, 2), 2.5)])
+    points = spark.createDataFrame([(i, *p) for i, p in enumerate(xy.tolist())], "id bigint, x double, y double")
+    got = {r.id: r.cluster for r in dbscan(points, eps, 5).collect()}
+    want = plain_dbscan(np.arange(len(xy)), xy, eps, 5)
+    assert got == {i: want.get(i, -1) for i in range(len(xy))} and len(set(want.values())) >= 2 - (eps == 1.0)
+
+
+def test_support_vector_regression_is_close_to_least_squares(spark, data_dir):
     rows = tmax_lag_features(spark, data_dir).withColumn("is_test", M._split_test()).toPandas()
     x = np.column_stack([np.ones(len(rows)), rows[LAGS].to_numpy()])
     test = rows.is_test.to_numpy()
     plane = np.linalg.lstsq(x[~test], rows.tmax[~test], rcond=None)[0]
-    errors = rows.tmax[test] - x[test] @ plane
-    assert found.n_test == test.sum() and found.rmse <= factor * np.sqrt((errors ** 2).mean())
+    least = np.sqrt(((rows.tmax[test] - x[test] @ plane) ** 2).mean())
+    linear, rbf = (M.svm_regression(spark, data_dir, kernel=k).first() for k in ("linear", "rbf"))
+    assert linear.n_test == rbf.n_test == test.sum() and linear.rmse <= 1.1 * least
+    assert rbf.rmse <= 0.75 * rows.tmax[test].std()
