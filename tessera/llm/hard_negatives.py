@@ -184,9 +184,10 @@ def mine_hard_negatives(vectors: DataFrame, is_anchor: Column, n_positives: int
     blocks = rows.groupBy(random_group(n_blocks, "id").alias("block")).agg(F.collect_list(F.struct("id", "label", "v")).alias("rows"))
 
     def meet_blocks(anchors: DataFrame, fields: list[str]) -> DataFrame:
+        """Every group of anchors beside every block; merged, as the repeated anchors look small on disk and are too large to broadcast."""
         packed = (anchors.withColumn("part", F.pmod(F.xxhash64(F.lit(43), "id"), groups)).groupBy("cluster", "part")
                   .agg(F.collect_list(F.struct(*fields)).alias("anchors")))
-        return packed.select("anchors", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))).alias("block")).join(blocks, "block").select("anchors", "rows")
+        return packed.select("anchors", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))).alias("block")).hint("merge").join(blocks, "block").select("anchors", "rows")
 
     found = meet_blocks(anchors, ["id", "label", "v"]).mapInArrow(_find_positives(dim, n_positives), "anchor_id bigint, positive_id bigint, positive_score bigint")
     positives = _best(found, ["anchor_id"], "positive_score", "positive_id", n_positives).groupBy(F.col("anchor_id").alias("id")).agg(

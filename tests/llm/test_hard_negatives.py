@@ -64,3 +64,9 @@ def test_bounds_hold_for_every_member():
         candidates = np.vstack([members, rng.normal(size=(200, 8)) * 50, np.zeros((1, 8))])
         bounds = np.outer(np.linalg.norm(members, axis=1), score_bounds(members, candidates))
         assert (members @ candidates.T <= bounds + 1e-9).all()
+
+
+def test_repeated_anchors_are_not_broadcast(spark):
+    table = spark.createDataFrame([(*r, 1, "x") for r in invented_rows(0.1)], SCHEMA)
+    plan = mine_hard_negatives(table, F.col("vec_id") % 10 == 0)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
