@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.logs import status_of
-from tessera.sources.tables import stream_table
+from tessera.sources.tables import BATCH_BYTES, stream_table
 from tessera.streaming.sinks import latest_snapshot, snapshot_writer
 
 LINE_SCHEMA = "file_name string, line_no bigint, arrived_at timestamp, line string"
@@ -22,12 +22,12 @@ def stream_status_counts(lines: DataFrame) -> DataFrame:
 
 
 def run_status_counts(spark: SparkSession, source_dir: str, file_glob: str, checkpoint: str,
-                      out_dir: str, files_per_batch: int = 1) -> DataFrame:
+                      out_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Consume everything in ``source_dir`` now, emitting the whole count table per batch.
 
     Restarting with the same ``checkpoint`` resumes after the last committed batch.
     """
-    stream = stream_table(spark, source_dir, file_glob, LINE_SCHEMA, files_per_batch)
+    stream = stream_table(spark, source_dir, file_glob, LINE_SCHEMA, files_per_batch, BATCH_BYTES)
     query = (stream_status_counts(stream).writeStream
              .outputMode("complete")
              .option("checkpointLocation", checkpoint)
