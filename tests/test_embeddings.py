@@ -3,6 +3,7 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tessera.plans import embeddings as E
 from tests.conftest import sf_dir
@@ -164,3 +165,18 @@ def test_classifiers_match_numpy(spark, emb):
     for vid, x, _l in test:
         sc = {c: lp - 0.5 * np.log(2 * np.pi * v).sum() - ((x - mu) ** 2 / (2 * v)).sum() for c, (mu, v, lp) in stats.items()}
         assert pred[vid] == min(sc, key=lambda c: (-sc[c], c))
+
+
+def test_row_products_share_the_work_and_skip_absent_cells(spark):
+    vecs = {1: [1.0, None, 3.0], 2: [None, 2.0], 3: [math.inf, 0.5, None], 4: [], 5: [2.0, -1.0, 4.0], 6: [0.0, None, 0.0], 7: [None, None, None]}
+    rows = spark.createDataFrame(list(vecs.items()), "i long, vec array<double>").coalesce(1)
+    want = {}
+    for i, a in vecs.items():
+        for k, b in vecs.items():
+            met = [x * y for x, y in zip(a, b) if x is not None and y is not None]
+            if met:
+                want[i, k] = sum(met)
+    for block_rows in (2, 2048):
+        got = E.row_products(rows, block_rows).withColumn("task", F.spark_partition_id()).collect()
+        assert len(got) == len(want) and len({r["task"] for r in got}) > 1
+        assert repr(sorted((r["i"], r["k"], r["v"]) for r in got)) == repr(sorted((*at, v) for at, v in want.items()))
