@@ -12,31 +12,38 @@ from pyspark.sql import functions as F
 
 HOST_RE = r"^(\S+) "
 TIME_RE = r"\[(\d{2}/\w{3}/\d{4}:\d{2}:\d{2}:\d{2} [+-]\d{4})\]"
-REQUEST_RE = r"^[^\"]*\"([^\"]*)\""
 REQUEST_PARTS_RE = r"^(\S+) (\S+)(?: (\S+))?$"
 STATUS_RE = r"^[^\"]*\"[^\"]*\" (\d{3})(?: |$)"
-SIZE_RE = r"^[^\"]*\"[^\"]*\" \d{3} (\S+)"
+#: Status and size in what follows the request's closing quote.
+STATUS_PART_RE = r"^ (\d{3})(?: |$)"
+SIZE_PART_RE = r"^ \d{3} (\S+)"
 TIME_FORMAT = "dd/MMM/yyyy:HH:mm:ss Z"
 
 
 def _extract(line: Column, pattern: str, idx: int = 1) -> Column:
+    # the match stands first in the condition, so that Spark finds it once for all its uses
     v = F.regexp_extract(line, pattern, idx)
-    return F.when(line.rlike(pattern) & (v != ""), v)
+    return F.when(v != "", v)
 
 
 def parse_log_line(line: Column) -> list[Column]:
-    """Columns host, ts, method, endpoint, protocol, status, content_size of a log line."""
-    request = _extract(line, REQUEST_RE)
+    """Columns host, ts, method, endpoint, protocol, status, content_size of a log line.
+
+    The line is cut at its first two quotes, so that the patterns run over short pieces of it.
+    """
+    pieces = F.split(line, '"', 3)
+    rest = F.get(pieces, F.lit(2))
+    request = F.when(rest.isNotNull(), F.get(pieces, F.lit(1)))
     req_ok = F.coalesce(request.rlike(REQUEST_PARTS_RE), F.lit(False))
-    size_raw = _extract(line, SIZE_RE)
+    protocol = F.regexp_extract(request, REQUEST_PARTS_RE, 3)
     return [
         _extract(line, HOST_RE).alias("host"),
         F.try_to_timestamp(_extract(line, TIME_RE), F.lit(TIME_FORMAT)).alias("ts"),
         F.when(req_ok, F.regexp_extract(request, REQUEST_PARTS_RE, 1)).alias("method"),
         F.when(req_ok, F.regexp_extract(request, REQUEST_PARTS_RE, 2)).alias("endpoint"),
-        F.when(req_ok, F.nullif(F.regexp_extract(request, REQUEST_PARTS_RE, 3), F.lit(""))).alias("protocol"),
-        _extract(line, STATUS_RE).try_cast("int").alias("status"),
-        F.when(size_raw != "-", size_raw.try_cast("bigint")).alias("content_size"),
+        F.when(req_ok & (protocol != ""), protocol).alias("protocol"),
+        F.regexp_extract(rest, STATUS_PART_RE, 1).try_cast("int").alias("status"),
+        F.regexp_extract(rest, SIZE_PART_RE, 1).try_cast("bigint").alias("content_size"),
     ]
 
 
