@@ -110,3 +110,17 @@ def test_kmeans_choose_k_and_mixtures(spark):
     for r in gm.itertuples():
         p = PT._free_params(r.k, r.covariance)
         assert abs(r.bic - (-2 * r.log_likelihood + p * math.log(n))) < 1e-6
+
+
+def test_sums_of_many_mixtures_match_each_density():
+    points = np.random.default_rng(5).normal(size=(200, 2))
+    mixtures = [([1.0], [[0.1, 0.2]], [[[1.0, 0.0], [0.0, 1.0]]]),
+                ([0.3, 0.7], [[0.0, 1.0], [-1.0, 0.5]], [[[0.5, 0.2], [0.2, 0.9]], [[2.0, -0.3], [-0.3, 0.4]]])]
+    sums, likelihoods = [], []
+    for weights, means, covariances in mixtures:
+        density = np.array([[w * math.exp(-0.5 * (p - m) @ np.linalg.inv(c) @ (p - m)) / (2 * math.pi * math.sqrt(np.linalg.det(c)))
+                             for w, m, c in zip(weights, means, covariances)] for p in points])
+        likelihoods.append(np.log(density.sum(1)).sum())
+        for share in (density / density.sum(1, keepdims=True)).T:
+            sums += [(share * t).sum() for t in (1, *points.T, points[:, 0] ** 2, points[:, 0] * points[:, 1], points[:, 1] ** 2)]
+    assert np.allclose(PT.mixture_sums(points, mixtures), [*sums, *likelihoods])
