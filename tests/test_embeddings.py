@@ -135,6 +135,19 @@ def test_descent_perceptron_pca_cca(spark, emb):
     assert (cc.correlation.diff().dropna() <= 1e-12).all() and cc.correlation.between(0, 1).all()
 
 
+def test_near_pairs_are_few_and_hold_the_nearest():
+    rng = np.random.default_rng(1)
+    vectors, wanted = rng.normal(size=(500, 8)) + 100, rng.normal(size=(40, 8)) + 100
+    vectors[100:110] = wanted[0]
+    vectors[7, 3] = np.nan
+    owner, chosen = E.near_pairs(vectors, wanted, 3)
+    found = set(zip(owner.tolist(), chosen.tolist()))
+    for i, w in enumerate(wanted):
+        d = np.sqrt(((vectors - w) ** 2).sum(axis=1))
+        assert {(i, int(j)) for j in np.flatnonzero(d <= np.sort(d)[2])} <= found
+    assert len(found) <= 40 * 4 + 10
+
+
 def test_classifiers_match_numpy(spark, emb):
     base = sf_dir("odd")
     from tests.conftest import duck
